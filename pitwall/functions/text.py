@@ -66,11 +66,18 @@ def iso_instant_utc(c) -> Column:
     return F.when(t.rlike(_ISO) & instant.isNotNull(), utc)
 
 
-@F.pandas_udf("string")
-def name_normal_form(names: pd.Series) -> pd.Series:
-    """Unicode NFKC, case folded, trimmed, inner white-space runs made one space."""
+def _normal_forms(names: pd.Series) -> pd.Series:
     def norm(x):
         if x is None:
             return None
         return " ".join(unicodedata.normalize("NFKC", x).casefold().split())
     return names.map(norm)
+
+
+def name_normal_form(c) -> Column:
+    """Unicode NFKC, case folded, trimmed, inner white-space runs made one space.
+
+    Spark has no Unicode normalisation function, so this small step runs as an
+    Arrow-batched pandas UDF.
+    """
+    return F.pandas_udf(_normal_forms, "string")(_col(c))

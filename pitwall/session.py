@@ -24,6 +24,7 @@ def build_session(master: str | None = None, app: str = "pitwall",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "static",
     }
     if shuffle_partitions:

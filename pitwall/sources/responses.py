@@ -134,9 +134,22 @@ def feed_records(spark: SparkSession, root: str, feed: Feed, columns=None, *,
     ``path`` (a parent of requested leaves) is present and not null.
     """
     fields = [feed.field(c) for c in (columns or feed.columns)]
+    # Dedupe must key on response_id: different responses may carry identical bodies.
+    needed = list(dict.fromkeys(list(meta) + (["response_id"] if once else []) + ["http_status", "body"]))
+    df = read_responses(spark, root, feed, needed)
+    if once:
+        df = df.distinct()
+    return records_from(df, feed, [f.name for f in fields], meta=meta, keep_null=keep_null,
+                        with_position=with_position, raw=raw, present=present)
+
+
+def records_from(df: DataFrame, feed: Feed, columns=None, *, meta=("response_id", "fetched_at"),
+                 keep_null: bool = False, with_position: bool = False,
+                 raw: dict | None = None, present: dict | None = None) -> DataFrame:
+    """Typed flat records of the valid responses in ``df`` (a batch or a stream of landed rows)."""
+    fields = [feed.field(c) for c in (columns or feed.columns)]
     raw = raw or {}
     paths = [f.path for f in fields]
-    text_type = record_schema(paths)
     if raw:
         # Variant leaves keep the JSON kind; a typed column on the same path
         # reads its text from the variant.
@@ -149,11 +162,7 @@ def feed_records(spark: SparkSession, root: str, feed: Feed, columns=None, *,
             node[parts[-1]] = "variant:" + p
         record_type = _mixed_struct(merged)
     else:
-        record_type = text_type
-    needed = list(dict.fromkeys(list(meta) + ["http_status", "body"]))
-    df = read_responses(spark, root, feed, needed)
-    if once:
-        df = df.distinct()
+        record_type = record_schema(paths)
     df = valid_documents(df, feed, record_type)
     df = explode_records(df, feed, with_position=with_position)
     if not keep_null:
