@@ -236,3 +236,41 @@ def standings_joined_entities(spark: SparkSession, root: str) -> DataFrame:
     j = j.join(teams, "team_id", "left")
     return j.select("season", "driver_id", "position", "points", "team_id", "driver_name",
                     "nationality", "birthdate", "team_base")
+
+
+UPSERT_DRIVER_COLUMNS = ["season", "driver_id", "position", "points", "wins", "behind", "team_id", "fetched_at"]
+UPSERT_TEAM_COLUMNS = ["season", "team_id", "position", "points", "team_name", "fetched_at"]
+
+
+def driver_standing_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Driver standing records with non-null season and driver, ready to merge."""
+    recs = feed_records(spark, root, DRIVER_STANDINGS, ["season", "driver_id", "position", "points", "wins",
+                                                        "behind", "team_id"],
+                        meta=("response_id", "fetched_at"), with_position=True)
+    return recs.filter(F.col("season").isNotNull() & F.col("driver_id").isNotNull())
+
+
+def team_standing_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Team standing records with non-null season and team, ready to merge."""
+    from pitwall.plans.feeds import TEAM_STANDINGS
+    recs = feed_records(spark, root, TEAM_STANDINGS, ["season", "team_id", "position", "points", "team_name"],
+                        meta=("response_id", "fetched_at"), with_position=True)
+    return recs.filter(F.col("season").isNotNull() & F.col("team_id").isNotNull())
+
+
+def upsert_driver_standings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge driver standing fetches into the current standings table keyed by (season, driver)."""
+    from pitwall.operators.merge import KeyedTable
+    from pitwall.session import run_folder
+    table = KeyedTable(spark, path or run_folder(spark, "driver_standings"), ["season", "driver_id"])
+    table.merge(driver_standing_updates(spark, root))
+    return table.read().select(*UPSERT_DRIVER_COLUMNS)
+
+
+def upsert_team_standings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge team standing fetches into the current team standings table keyed by (season, team)."""
+    from pitwall.operators.merge import KeyedTable
+    from pitwall.session import run_folder
+    table = KeyedTable(spark, path or run_folder(spark, "team_standings"), ["season", "team_id"])
+    table.merge(team_standing_updates(spark, root))
+    return table.read().select(*UPSERT_TEAM_COLUMNS)
