@@ -39,7 +39,7 @@ def land_responses(df: DataFrame, root: str) -> DataFrame:
 
 def read_landed_bodies(spark: SparkSession, root: str) -> DataFrame:
     """The landed documents as ``(feed, body)``, each exactly as it was landed."""
-    df = spark.read.option("wholetext", True).text(root)
+    df = spark.read.text(root, wholetext=True)
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     return df.select("feed", body.alias("body"))
 

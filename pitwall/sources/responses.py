@@ -102,6 +102,10 @@ def valid_documents(df: DataFrame, feed: Feed, record_type: T.DataType, extra=()
 
 
 def explode_records(df: DataFrame, feed: Feed, with_position: bool = False) -> DataFrame:
+    return _sql_null_records(_explode(df, feed, with_position))
+
+
+def _explode(df: DataFrame, feed: Feed, with_position: bool) -> DataFrame:
     """One row per record (``rec``); for nested feeds one per inner record.
 
     Null and empty arrays add no rows; a null element gives a row with ``rec`` null.
@@ -118,6 +122,13 @@ def explode_records(df: DataFrame, feed: Feed, with_position: bool = False) -> D
     return outer.select("*", F.explode("env.response").alias("rec")).drop("env", "opos")
 
 
+def _sql_null_records(df: DataFrame) -> DataFrame:
+    """A JSON null element parsed as a variant is a variant null; make it a SQL null."""
+    if isinstance(df.schema["rec"].dataType, T.VariantType):
+        return df.withColumn("rec", F.when(~F.is_variant_null("rec"), F.col("rec")))
+    return df
+
+
 def feed_records(spark: SparkSession, root: str, feed: Feed, columns=None, *,
                  meta=("response_id", "fetched_at"), once: bool = False,
                  keep_null: bool = False, with_position: bool = False,

@@ -111,3 +111,16 @@ def test_keyed_merge_is_idempotent_and_order_free(spark, scratch):
     assert {(r.k, r.v) for r in a.read().collect()} == want
     assert {(r.k, r.v) for r in b.read().collect()} == want
     assert a.read().filter("k = 1").first().response_id == 13
+
+
+def test_conform_to_serving_schema(spark):
+    from pyspark.sql import types as T
+    from pitwall.sources.jdbc import conform_to_schema
+    df = spark.createDataFrame([(1, "2019", None)], "id long, season string, weather string")
+    target = T.StructType([T.StructField("ID", T.IntegerType()), T.StructField("SEASON", T.LongType()),
+                           T.StructField("WEATHER", T.StringType()), T.StructField("EXTRA", T.DoubleType())])
+    out = conform_to_schema(df, target)
+    assert out.columns == ["ID", "SEASON", "WEATHER", "EXTRA"]
+    assert tuple(out.first()) == (1, 2019, None, None)
+    with pytest.raises(ValueError):
+        conform_to_schema(df.withColumn("nope", F.lit(1)), target)
