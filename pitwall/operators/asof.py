@@ -7,9 +7,10 @@ timeline per key and a running "last seen" is carried forward:
 
 1. Within each (key, time bucket), a window carries the last right row to
    later left rows. Buckets split a hot key's timeline across many tasks.
-2. Each bucket's final right row is computed (one row per bucket), and a window
-   over the buckets of a key (small: one row per bucket) carries it into later
-   buckets for left rows that saw nothing earlier in their own bucket.
+2. Each bucket's final right row is computed (one row per bucket, from the
+   same partitioned rows), and a window over the buckets of a key (small: one
+   row per bucket) carries it into later buckets for left rows that saw
+   nothing earlier in their own bucket.
 """
 
 from __future__ import annotations
@@ -48,13 +49,11 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     seen = timeline.withColumn("__in", F.last("__p", ignorenulls=True).over(w_in))
 
-    last_of_bucket = (timeline.filter(F.col("__side") == 1)
-                      .groupBy("__k", "__b").agg(F.max("__p").alias("__bp")))
-    # Buckets without right rows still need the carry from earlier buckets.
-    left_buckets = seen.filter(F.col("__side") == 0).select("__k", "__b").distinct()
-    all_b = left_buckets.join(last_of_bucket, ["__k", "__b"], "full")
+    # Bucket summaries come from the windowed rows, which are already hash
+    # partitioned by (key, bucket): no new shuffle, and the sources are read once.
+    summary = seen.groupBy("__k", "__b").agg(F.max("__p").alias("__bp"))
     w_all = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = all_b.withColumn("__carry", F.last("__bp", ignorenulls=True).over(w_all)).select("__k", "__b", "__carry")
+    carry = summary.withColumn("__carry", F.last("__bp", ignorenulls=True).over(w_all)).select("__k", "__b", "__carry")
 
     lefts = seen.filter(F.col("__side") == 0).join(carry, ["__k", "__b"], "left")
     best = F.coalesce(F.col("__in"), F.col("__carry"))

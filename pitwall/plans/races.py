@@ -107,7 +107,8 @@ def weather_by_circuit(spark: SparkSession, root: str) -> DataFrame:
 
 def live_races_latest(spark: SparkSession, root: str) -> DataFrame:
     """Per race seen in the live polls: polls, furthest lap, first and last seen."""
-    raw = read_responses(spark, root, RACES, ["response_id", "request", "fetched_at", "http_status", "body"])
+    raw = read_responses(spark, root, RACES, ["response_id", "request", "fetched_at", "http_status", "body"],
+                         spread_out=True)
     raw = raw.filter(F.col("request") == LIVE_POLL)
     docs = valid_documents(raw, RACES, record_schema(["id", "laps.current"]))
     recs = explode_records(docs, RACES).filter(F.col("rec").isNotNull())

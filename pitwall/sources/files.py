@@ -36,6 +36,10 @@ def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwr
     laid out by those columns so readers of one value only open its folder.
     """
     refuse_overlap(df, path)
+    if partition_by:
+        # Rebalance: AQE groups rows of a partition value into few tasks and
+        # splits a value that is too big, giving few, evenly sized files.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -61,6 +65,6 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> str:
     """Replace only the partitions present in ``df``; all other partitions stay as they are."""
     refuse_overlap(df, path)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
     return path

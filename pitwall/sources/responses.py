@@ -34,15 +34,34 @@ def table_path(root: str, feed: Feed) -> str:
     return f"{root.rstrip('/')}/{feed.table}.parquet"
 
 
-def read_responses(spark: SparkSession, root: str, feed: Feed, columns=RAW_COLUMNS) -> DataFrame:
-    """The landed responses of one feed, with only the named columns read."""
-    return spark.read.parquet(table_path(root, feed)).select(*columns)
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has cores.
+
+    Parsing bodies is the CPU-heavy step; a landed table stored as a few large
+    files would otherwise be parsed by a few tasks. A table of many files
+    already has enough splits and is left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_responses(spark: SparkSession, root: str, feed: Feed, columns=RAW_COLUMNS,
+                   spread_out: bool = False) -> DataFrame:
+    """The landed responses of one feed, with only the named columns read.
+
+    ``spread_out``: spread a table stored in few splits before a CPU-heavy
+    parse (skip it when a shuffle such as a dedupe follows anyway).
+    """
+    df = spark.read.parquet(table_path(root, feed)).select(*columns)
+    return spread(df) if spread_out else df
 
 
 def read_all_responses(spark: SparkSession, root: str, columns=RAW_COLUMNS,
-                       feeds=ALL_FEEDS) -> DataFrame:
+                       feeds=ALL_FEEDS, spread_out: bool = False) -> DataFrame:
     """All feeds stacked, with a leading ``feed`` column (table name without ``_responses``)."""
-    parts = [read_responses(spark, root, f, columns).select(F.lit(f.name).alias("feed"), *columns)
+    parts = [read_responses(spark, root, f, columns, spread_out).select(F.lit(f.name).alias("feed"), *columns)
              for f in feeds]
     return reduce(DataFrame.unionByName, parts)
 
@@ -129,10 +148,23 @@ def _sql_null_records(df: DataFrame) -> DataFrame:
     return df
 
 
+def record_texts(df: DataFrame, feed: Feed, with_position: bool = False) -> DataFrame:
+    """One row per record of the valid responses in ``df``: ``rec`` is the record's JSON
+    text (null for a null element) and ``v`` the record parsed as a variant.
+
+    Bodies are first parsed with text records, which tolerates any malformed
+    body; only the well-formed record texts are then parsed as variants, which
+    keep JSON kinds and sort object keys (so equal records give equal text).
+    """
+    docs = valid_documents(df, feed, T.StringType())
+    recs = explode_records(docs, feed, with_position=with_position)
+    return recs.withColumn("v", F.parse_json("rec"))
+
+
 def feed_records(spark: SparkSession, root: str, feed: Feed, columns=None, *,
                  meta=("response_id", "fetched_at"), once: bool = False,
                  keep_null: bool = False, with_position: bool = False,
-                 raw: dict | None = None, present: dict | None = None) -> DataFrame:
+                 present: dict | None = None) -> DataFrame:
     """Typed flat records of a feed's valid responses.
 
     ``columns``: flat column names (default: all, in feed order).
@@ -140,66 +172,31 @@ def feed_records(spark: SparkSession, root: str, feed: Feed, columns=None, *,
     ``once``: count each ``response_id`` once (needed when rows are counted;
     latest-per-key and distinct counts do not need it, which saves a shuffle).
     ``keep_null``: keep null elements as all-null rows (flatten semantics).
-    ``raw``: extra ``{name: path}`` leaves returned as variant (JSON kind kept).
     ``present``: extra ``{name: path}`` booleans, true when the object at
     ``path`` (a parent of requested leaves) is present and not null.
     """
     fields = [feed.field(c) for c in (columns or feed.columns)]
     # Dedupe must key on response_id: different responses may carry identical bodies.
     needed = list(dict.fromkeys(list(meta) + (["response_id"] if once else []) + ["http_status", "body"]))
-    df = read_responses(spark, root, feed, needed)
+    df = read_responses(spark, root, feed, needed, spread_out=not once)
     if once:
         df = df.distinct()
     return records_from(df, feed, [f.name for f in fields], meta=meta, keep_null=keep_null,
-                        with_position=with_position, raw=raw, present=present)
+                        with_position=with_position, present=present)
 
 
 def records_from(df: DataFrame, feed: Feed, columns=None, *, meta=("response_id", "fetched_at"),
                  keep_null: bool = False, with_position: bool = False,
-                 raw: dict | None = None, present: dict | None = None) -> DataFrame:
+                 present: dict | None = None) -> DataFrame:
     """Typed flat records of the valid responses in ``df`` (a batch or a stream of landed rows)."""
     fields = [feed.field(c) for c in (columns or feed.columns)]
-    raw = raw or {}
-    paths = [f.path for f in fields]
-    if raw:
-        # Variant leaves keep the JSON kind; a typed column on the same path
-        # reads its text from the variant.
-        merged = _tree(paths)
-        for p in raw.values():
-            node = merged
-            parts = p.split(".")
-            for part in parts[:-1]:
-                node = node.setdefault(part, {})
-            node[parts[-1]] = "variant:" + p
-        record_type = _mixed_struct(merged)
-    else:
-        record_type = record_schema(paths)
-    df = valid_documents(df, feed, record_type)
+    df = valid_documents(df, feed, record_schema([f.path for f in fields]))
     df = explode_records(df, feed, with_position=with_position)
     if not keep_null:
         df = df.filter(F.col("rec").isNotNull())
     out = [F.col(m) for m in meta]
     if with_position:
         out.append(F.col("pos"))
-    raw_paths = set(raw.values())
-
-    def text_of(f):
-        c = F.col("rec." + f.path)
-        return F.try_variant_get(c, "$", "string") if f.path in raw_paths else c
-
-    out += [convert(text_of(f), f.type).alias(f.name) for f in fields]
-    out += [F.col("rec." + p).alias(name) for name, p in raw.items()]
+    out += [convert(F.col("rec." + f.path), f.type).alias(f.name) for f in fields]
     out += [F.col("rec." + p).isNotNull().alias(name) for name, p in (present or {}).items()]
     return df.select(*out)
-
-
-def _mixed_struct(tree: dict) -> T.StructType:
-    fields = []
-    for k, v in sorted(tree.items()):
-        if v is None:
-            fields.append(T.StructField(k, T.StringType(), True))
-        elif isinstance(v, str):
-            fields.append(T.StructField(k, T.VariantType(), True))
-        else:
-            fields.append(T.StructField(k, _mixed_struct(v), True))
-    return T.StructType(fields)
