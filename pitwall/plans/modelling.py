@@ -8,6 +8,8 @@ created from queries.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +59,13 @@ def register_catalog(spark: SparkSession, root: str, database: str = RAW_DB) ->
 def season_slices(spark: SparkSession, feed: Feed, path: str) -> list:
     """Each season partition of a written flat table, read on its own (season added back)."""
     seasons = [r[0] for r in spark.read.parquet(path).select("season").distinct().collect()]
-    slices = []
-    for s in seasons:
+
+    def read_slice(s):
         folder = "__HIVE_DEFAULT_PARTITION__" if s is None else str(s)
-        part = spark.read.parquet(f"{path}/season={folder}")
-        slices.append(part.withColumn("season", F.lit(s).cast("bigint")))
-    return slices
+        return spark.read.parquet(f"{path}/season={folder}").withColumn("season", F.lit(s).cast("bigint"))
+    # Each read lists its folder and reads a footer on the driver; run them side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return list(pool.map(read_slice, seasons))
 
 
 def combined_season_table(spark: SparkSession, feed: Feed, path: str) -> DataFrame:

@@ -98,42 +98,56 @@ RACE_STATE = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("current_lap", T.LongType()),
     T.StructField("fetched_us", T.LongType()), T.StructField("response_id", T.LongType()),
 ])
-_STATE_FIELDS = ["season", "status", "current_lap", "fetched_us", "response_id"]
-_LATENESS_US = 7 * 24 * 3600 * 1_000_000
+_STATE_FIELDS = [f.name for f in RACE_STATE.fields]
+# State of one hash bucket of races: one array per field, aligned by position.
+BUCKET_STATE = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in RACE_STATE.fields])
+_LATENESS_MS = 7 * 24 * 3600 * 1000
 
 
-def _newest_race_state(key, batches, state):
-    """Per race: keep the newest record (later fetch, then larger response id); emit it when it changes.
+def _newest_race_states(key, batches, state):
+    """Keep the newest record of every race in a hash bucket; emit races whose record changed.
 
-    The state times out once the watermark passes the kept fetch plus the
-    allowed lateness; any record still to come would be dropped as too late.
+    Newest means the later fetch, then the larger response id. One call handles
+    all races of a bucket with vectorised pandas, so Python runs once per bucket
+    and batch, not once per race. A race leaves the state once the watermark
+    passes its newest fetch plus the allowed lateness: any record still to come
+    for it would be dropped as too late anyway.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    best = pdf.sort_values(["fetched_us", "response_id"]).iloc[-1]
-    cand = (int(best["fetched_us"]), int(best["response_id"]))
     if state.exists:
-        kept = dict(zip(_STATE_FIELDS, state.get))
-        if (kept["fetched_us"], kept["response_id"]) >= cand:
-            state.setTimeoutTimestamp(kept["fetched_us"] // 1000 + _LATENESS_US // 1000)
-            return
-    row = {f: (None if pd.isna(best[f]) else best[f]) for f in _STATE_FIELDS}
-    state.update(tuple(row[f] for f in _STATE_FIELDS))
-    state.setTimeoutTimestamp(cand[0] // 1000 + _LATENESS_US // 1000)
-    yield pd.DataFrame([{"race_id": key[0], **row}])
+        kept = pd.DataFrame({f: list(v) for f, v in zip(_STATE_FIELDS, state.get)})
+    else:
+        kept = pd.DataFrame({f: pd.Series(dtype="object") for f in _STATE_FIELDS})
+    incoming = [b[_STATE_FIELDS] for b in batches]
+    changed = pd.DataFrame(columns=_STATE_FIELDS)
+    if incoming and not state.hasTimedOut:
+        new = pd.concat(incoming, ignore_index=True)
+        both = pd.concat([kept.assign(_old=True), new.assign(_old=False)], ignore_index=True)
+        both = both.sort_values(["race_id", "fetched_us", "response_id", "_old"], kind="stable")
+        best = both.drop_duplicates("race_id", keep="last")
+        changed = best[~best["_old"]][_STATE_FIELDS]
+        kept = best[_STATE_FIELDS]
+    watermark = state.getCurrentWatermarkMs()
+    if watermark and watermark > 0 and len(kept):
+        kept = kept[kept["fetched_us"] // 1000 + _LATENESS_MS >= watermark]
+    if len(kept):
+        state.update(tuple([None if pd.isna(x) else x for x in kept[f].tolist()] for f in _STATE_FIELDS))
+        state.setTimeoutTimestamp(int(kept["fetched_us"].min() // 1000 + _LATENESS_MS))
+    else:
+        state.remove()
+    if len(changed):
+        yield changed.astype({"race_id": "int64", "fetched_us": "int64", "response_id": "int64"})
 
 
-def race_status_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def race_status_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                       buckets: int = 64) -> DataFrame:
     src = stream_responses(spark, root, RACES, max_files_per_trigger)
     recs = records_from(src, RACES, ["id", "season", "status", "current_lap"], meta=("response_id", "fetched_at"))
     recs = recs.filter(F.col("id").isNotNull()).withColumnRenamed("id", "race_id")
     recs = recs.withColumn("fetched_us", F.unix_micros(F.col("fetched_at").cast("timestamp")))
     recs = recs.withColumn("event_time", _event_time()).withWatermark("event_time", LATENESS)
-    return recs.groupBy("race_id").applyInPandasWithState(
-        _newest_race_state, RACE_STATE, T.StructType(RACE_STATE.fields[1:]), "update",
-        GroupStateTimeout.EventTimeTimeout)
+    recs = recs.withColumn("bucket", F.pmod(F.xxhash64("race_id"), F.lit(buckets)))
+    return recs.groupBy("bucket").applyInPandasWithState(
+        _newest_race_states, RACE_STATE, BUCKET_STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
 
 def live_race_status_stream(spark: SparkSession, root: str) -> DataFrame:
