@@ -11,28 +11,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def _neighbours(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge: one row per (node, neighbour)."""
+    return edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    # Every neighbour larger than u is linked to the smallest node of u's neighbourhood.
+    nb = _neighbours(edges)
+    low = nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (nb.filter(F.col("v") > F.col("u")).join(low, "u")
+            .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # u and every neighbour not larger than u are linked to the smallest of them.
+    nb = _neighbours(edges).filter(F.col("v") <= F.col("u"))
+    low = nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    linked = nb.join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    linked = linked.unionByName(low.select(F.col("u").alias("src"), F.col("m").alias("dst")))
+    return linked.filter(F.col("src") != F.col("dst")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
     ``nodes``: column ``id``; ``edges``: columns ``src``, ``dst`` (undirected).
-    Min-label propagation: every node takes the smallest label among itself
-    and its neighbours until no label changes.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
+    every component into a star around its smallest node in a logarithmic
+    number of rounds; each round keeps the edge count at most the input's.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
+    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+    e = e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    e = e.checkpoint(eager=True)
     for _ in range(max_iter):
-        offers = und.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("label").alias("offer"))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        new = (labels.join(best, "id", "left")
-               .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
+        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
+        e = nxt
+        if same:
             break
-    return labels
+    nb = _neighbours(e).groupBy("u").agg(F.min("v").alias("m"))
+    return (nodes.select("id").distinct().join(nb, nodes["id"] == nb["u"], "left")
+            .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label")))
 
 
 def weighted_pagerank_by_groups(members: DataFrame, damping: float = 0.85, tol: float = 1e-10,

@@ -168,3 +168,42 @@ def race_state_updates(spark: SparkSession, root: str) -> DataFrame:
                                              "fastest_lap_driver_id", "fastest_lap_time"],
                         meta=("response_id", "fetched_at"), with_position=True)
     return recs.filter(F.col("id").isNotNull()).withColumnRenamed("id", "race_id")
+
+
+def race_distance_consistency(spark: SparkSession, root: str, tolerance: float = 0.05) -> DataFrame:
+    """Races whose stated distance disagrees with circuit length times total laps.
+
+    For current races with a readable distance, the circuit's length (latest
+    circuit record, 'N km' or 'N m') and a total lap count, the expected
+    distance is length x laps; a race is flagged when the stated distance is
+    off by more than ``tolerance`` (relative). Catches wrong lap counts and
+    mis-scaled distances that the feeds pass through as text.
+    """
+    cur = current_races(spark, root, ["season", "circuit_id", "distance", "total_laps"])
+    circuits = latest_circuits(spark, root, ["length"]).select(
+        F.col("id").alias("circuit_id"), distance_km("length").alias("length_km"))
+    j = cur.join(circuits, "circuit_id").withColumn("distance_km", distance_km("distance"))
+    j = j.filter(F.col("distance_km").isNotNull() & F.col("length_km").isNotNull()
+                 & F.col("total_laps").isNotNull() & (F.col("total_laps") > 0))
+    expected = F.col("length_km") * F.col("total_laps")
+    j = j.withColumn("expected_km", expected).withColumn("ratio", F.col("distance_km") / F.col("expected_km"))
+    return j.filter(F.abs(F.col("ratio") - 1) > tolerance).select(
+        F.col("id").alias("race_id"), "season", "circuit_id", "distance_km", "length_km", "total_laps",
+        "expected_km", "ratio")
+
+
+def standings_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: the last completed race start against the last standings fetch.
+
+    A season whose latest driver standings were fetched before its last
+    completed race started has standings that miss that race (stale = true).
+    """
+    from pitwall.plans.feeds import DRIVER_STANDINGS
+    races = current_races(spark, root, ["season", "status", "date"]).filter(F.col("status") == "Completed")
+    last_race = races.groupBy("season").agg(F.max(iso_instant_utc("date")).alias("last_completed_race"))
+    fetches = feed_records(spark, root, DRIVER_STANDINGS, ["season"], meta=("fetched_at",))
+    last_fetch = fetches.groupBy("season").agg(F.max("fetched_at").alias("last_standings_fetch"))
+    j = last_race.join(last_fetch, "season", "full_outer")
+    stale = F.coalesce(F.col("last_standings_fetch") < F.col("last_completed_race"),
+                       F.col("last_standings_fetch").isNull() & F.col("last_completed_race").isNotNull())
+    return j.select("season", "last_completed_race", "last_standings_fetch", stale.alias("stale"))

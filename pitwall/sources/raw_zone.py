@@ -30,7 +30,9 @@ def land_responses(df: DataFrame, root: str) -> DataFrame:
     good = tagged.filter(F.col("__ok")).select("feed", "body")
     refuse_overlap(good, root)
     # Files are written as text, one body per file (the writer appends one newline).
-    (good.repartition("feed").write.mode("overwrite").partitionBy("feed")
+    # Every task writes its own bodies into the feed folders; no shuffle is
+    # needed, and a large feed is written by as many tasks as it has splits.
+    (good.write.mode("overwrite").partitionBy("feed")
          .option("maxRecordsPerFile", 1).text(root))
     blank = F.regexp_replace(F.col("body"), r"\s", "") == ""
     return tagged.filter(~F.col("__ok")).drop("__ok").withColumn(

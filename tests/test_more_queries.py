@@ -288,3 +288,55 @@ def test_season_partition_reload_and_slice(spark, sf, scratch):
     plan = sl._jdf.queryExecution().executedPlan().toString()
     # Only the 2019 folder is scanned.
     assert "PartitionFilters: [isnotnull(season" in plan and "= 2019)" in plan
+
+
+def _km(text):
+    if not isinstance(text, str):
+        return None
+    t = text.strip().lower()
+    for unit, scale in (("km", 1.0), ("m", 0.001)):
+        if t.endswith(unit):
+            num = t[: -len(unit)].strip()
+            try:
+                return float(num) * scale if num and num.replace(".", "", 1).isdigit() else None
+            except ValueError:
+                return None
+    return None
+
+
+def test_race_distance_consistency(spark, sf):
+    cur = brute.current_races(sf)
+    circuits = _latest_dim(sf, "circuit_responses")
+    want = set()
+    for rid, rec in cur.items():
+        c = circuits.get(brute.as_long(brute.get(rec, "circuit.id")))
+        laps = brute.as_long(brute.get(rec, "laps.total"))
+        d, length = _km(rec.get("distance")), _km(c.get("length")) if c else None
+        if d is None or length is None or not laps or laps <= 0:
+            continue
+        if abs(d / (length * laps) - 1) > 0.05:
+            want.add(rid)
+    assert {r.race_id for r in races.race_distance_consistency(spark, sf).collect()} == want
+
+
+def test_standings_freshness(spark, sf):
+    last_race, last_fetch = {}, {}
+    for rid, rec in brute.current_races(sf).items():
+        if rec.get("status") == "Completed":
+            try:
+                t = dt.datetime.fromisoformat(rec["date"].strip()).astimezone(dt.timezone.utc).replace(tzinfo=None)
+            except (ValueError, AttributeError):
+                continue
+            s = brute.as_long(rec.get("season"))
+            last_race[s] = max(last_race.get(s, t), t)
+    for r, _, rec in brute.records(brute.rows(sf, "driver_standing_responses")):
+        if rec is not None:
+            s = brute.as_long(rec.get("season"))
+            last_fetch[s] = max(last_fetch.get(s, r["fetched_at"]), r["fetched_at"])
+    got = {r.season: (r.last_completed_race, r.last_standings_fetch, r.stale)
+           for r in races.standings_freshness(spark, sf).collect()}
+    for s in set(last_race) | set(last_fetch):
+        lr, lf = last_race.get(s), last_fetch.get(s)
+        stale = (lf < lr) if (lr is not None and lf is not None) else (lf is None and lr is not None)
+        assert got[s] == (lr, lf, stale)
+    assert set(got) == set(last_race) | set(last_fetch)

@@ -124,3 +124,12 @@ def test_conform_to_serving_schema(spark):
     assert tuple(out.first()) == (1, 2019, None, None)
     with pytest.raises(ValueError):
         conform_to_schema(df.withColumn("nope", F.lit(1)), target)
+
+
+def test_connected_components_long_chain(spark):
+    # A path of 300 nodes plus a separate triangle: min-label propagation would
+    # need 300 rounds; star contraction needs a logarithmic number.
+    edges = [(i, i + 1) for i in range(300)] + [(400, 401), (401, 402), (402, 400)]
+    nodes = spark.createDataFrame([(i,) for i in list(range(301)) + [400, 401, 402, 500]], "id long")
+    got = {r.id: r.label for r in connected_components(nodes, spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {**{i: 0 for i in range(301)}, 400: 400, 401: 400, 402: 400, 500: 500}
