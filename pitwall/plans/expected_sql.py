@@ -56,7 +56,8 @@ CURRENT_RACES_CTE = f"""
 race_records AS (
     SELECT response_id, request, fetched_at, pos,
            {_long('id')} AS id, {_long('season')} AS season, {_get('status')} AS status,
-           {_long('circuit.id')} AS circuit_id, {_get('weather')} AS weather,
+           {_long('circuit.id')} AS circuit_id, {_long('competition.id')} AS competition_id,
+           {_get('weather')} AS weather,
            {_long('fastest_lap.driver.id')} AS fastest_lap_driver_id
     FROM ({_records('race_responses')}) WHERE json_type(rec) <> 'NULL'
 ),
@@ -136,3 +137,85 @@ SELECT DISTINCT feed, response_id, request, fetched_at, landed_at,
 FROM ({_all_feeds('response_id, request, fetched_at, landed_at')})
 WHERE epoch_us(landed_at) - epoch_us(fetched_at) > CAST(3600000000 AS BIGINT)
 """
+
+
+def _latest_records(table: str, path: str = "$.response[*]") -> str:
+    # Latest non-null record per id (later fetch, then larger response id, then earlier position).
+    return f"""SELECT * FROM (
+      SELECT rec, row_number() OVER (PARTITION BY {_long('id')}
+             ORDER BY fetched_at DESC, response_id DESC, pos) AS rn
+      FROM (SELECT response_id, fetched_at, unnest(json_extract(body, '{path}')) AS rec,
+                   unnest(range(CAST(len(json_extract(body, '{path}')) AS BIGINT))) AS pos
+            FROM ({_valid(table)}))
+      WHERE json_type(rec) <> 'NULL') WHERE rn = 1"""
+
+
+CURRENT_TEAM_STANDINGS_CTE = f"""
+team_records AS (
+    SELECT response_id, fetched_at, pos,
+           {_long('season')} AS season, {_long('team.id')} AS team_id,
+           {_num(_get('points'))} AS points, {_long('position')} AS position
+    FROM ({_records('team_standing_responses')}) WHERE json_type(rec) <> 'NULL'
+),
+current_team_standings AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY season, team_id
+                   ORDER BY fetched_at DESC, response_id DESC, pos) AS rn FROM team_records) WHERE rn = 1
+)"""
+
+# Each driver's career from the current standings.
+DRIVER_CAREERS_REFERENCE_SQL = f"""
+WITH {CURRENT_STANDINGS_CTE}
+SELECT driver_id, count(DISTINCT season) AS seasons, coalesce(sum(points), 0) AS total_points,
+       sum(wins) AS total_wins, min(position) AS best_position,
+       min(season) AS first_season, max(season) AS last_season
+FROM current_standings GROUP BY driver_id
+"""
+
+# Each team's points per season and the change since its previous season present.
+TEAM_TRENDS_REFERENCE_SQL = f"""
+WITH {CURRENT_TEAM_STANDINGS_CTE}
+SELECT team_id, season, points, position,
+       points - lag(points) OVER (PARTITION BY team_id ORDER BY season) AS change
+FROM current_team_standings
+"""
+
+# Circuits per country from the latest circuit records.
+CIRCUITS_BY_COUNTRY_SQL = f"""
+SELECT coalesce(trim({_get('competition.location.country')}), 'unknown') AS country,
+       count(*) AS circuits, sum({_long('capacity')}) AS capacity,
+       min({_long('first_grand_prix')}) AS earliest_first_grand_prix
+FROM ({_latest_records('circuit_responses')})
+GROUP BY 1
+"""
+
+# The ten drivers with the most points over all seasons.
+TOP_DRIVERS_ALL_TIME_SQL = f"""
+WITH {CURRENT_STANDINGS_CTE},
+per_driver AS (
+    SELECT driver_id, coalesce(sum(points), 0) AS points, sum(wins) AS wins
+    FROM current_standings GROUP BY driver_id
+)
+SELECT CAST(row_number() OVER (ORDER BY points DESC, wins DESC NULLS LAST, driver_id) AS INTEGER) AS rank,
+       driver_id, points, wins
+FROM per_driver ORDER BY rank LIMIT 10
+"""
+
+# Current races by season and competition with season subtotals and a grand total.
+RACES_ROLLUP_SQL = f"""
+WITH {CURRENT_RACES_CTE}
+SELECT CAST(CASE GROUPING(season, competition_id) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       season, competition_id, count(DISTINCT id) AS races
+FROM current_races GROUP BY ROLLUP (season, competition_id)
+"""
+
+# Drivers by completed races in which they set the fastest lap, with the driver feed's name.
+FASTEST_LAP_LEADERBOARD_SQL = f"""
+WITH {CURRENT_RACES_CTE},
+names AS (SELECT {_long('id')} AS id, {_get('name')} AS driver_name
+          FROM ({_latest_records('driver_responses', '$.response[*].response[*]')}))
+SELECT fastest_lap_driver_id AS driver_id, count(DISTINCT c.id) AS fastest_laps,
+       count(DISTINCT season) AS seasons, max(n.driver_name) AS driver_name
+FROM current_races c LEFT JOIN names n ON n.id = c.fastest_lap_driver_id
+WHERE status = 'Completed' AND fastest_lap_driver_id IS NOT NULL
+GROUP BY fastest_lap_driver_id
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from pitwall.plans import expected_sql as X
-from pitwall.plans import quality, races, standings, views
+from pitwall.plans import dimensions, quality, races, standings, views
 from pitwall.plans.feeds import ALL_FEEDS
 
 CASES = {
@@ -16,6 +16,12 @@ CASES = {
     "race_status_history": (races.race_status_history, X.RACE_STATUS_HISTORY_SQL),
     "season_leaders": (views.season_leaders, X.SEASON_LEADERS_REFERENCE_SQL),
     "late_landing_audit": (quality.late_landing_audit, X.LATE_LANDING_SQL),
+    "driver_careers": (views.driver_careers, X.DRIVER_CAREERS_REFERENCE_SQL),
+    "team_trends": (views.team_trends, X.TEAM_TRENDS_REFERENCE_SQL),
+    "circuits_by_country": (dimensions.circuits_by_country, X.CIRCUITS_BY_COUNTRY_SQL),
+    "top_drivers_all_time": (standings.top_drivers_all_time, X.TOP_DRIVERS_ALL_TIME_SQL),
+    "races_rollup": (races.races_rollup, X.RACES_ROLLUP_SQL),
+    "fastest_lap_leaderboard": (races.fastest_lap_leaderboard, X.FASTEST_LAP_LEADERBOARD_SQL),
 }
 
 
