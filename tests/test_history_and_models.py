@@ -1,6 +1,5 @@
 import datetime as dt
 import json
-import math
 from collections import Counter, defaultdict
 
 import pytest

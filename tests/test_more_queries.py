@@ -340,3 +340,17 @@ def test_standings_freshness(spark, sf):
         stale = (lf < lr) if (lr is not None and lf is not None) else (lf is None and lr is not None)
         assert got[s] == (lr, lf, stale)
     assert set(got) == set(last_race) | set(last_fetch)
+
+
+def test_race_state_merge_order_and_replay(spark, sf, scratch):
+    from pyspark.sql import functions as F
+    from pitwall.operators.merge import KeyedTable
+    updates = races.race_state_updates(spark, sf)
+    cut = updates.agg(F.expr("percentile_approx(fetched_at, 0.5)")).first()[0]
+    newer, older = updates.filter(F.col("fetched_at") >= cut), updates.filter(F.col("fetched_at") < cut)
+    table = KeyedTable(spark, f"{scratch}/state", ["race_id"])
+    for part in (newer, older, newer):
+        table.merge(part)
+    got = {tuple(r) for r in table.read().select(*races.RACE_STATE_COLUMNS).collect()}
+    want = {tuple(r) for r in races.latest_race_state(spark, sf).collect()}
+    assert got == want
