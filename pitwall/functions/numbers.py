@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON-style number, with optional surrounding white space.
-NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+from pitwall.functions.text import trim_ws
+
+# A JSON-style number (ASCII digits), with optional surrounding white space.
+NUMERIC_TEXT = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 _LONG_MAX = 9.2e18
 
@@ -24,7 +26,7 @@ def _col(c) -> Column:
 def json_double(c) -> Column:
     """Double from a JSON number or numeric text; null for anything else."""
     c = _col(c)
-    return F.when(c.rlike(NUMERIC_TEXT), F.trim(c).try_cast("double"))
+    return F.when(c.rlike(NUMERIC_TEXT), trim_ws(c).try_cast("double"))
 
 
 def json_long(c) -> Column:
@@ -33,12 +35,12 @@ def json_long(c) -> Column:
     A fractional value is not an integer and gives null, as does other text.
     """
     c = _col(c)
-    d = F.trim(c).try_cast("double")
+    d = trim_ws(c).try_cast("double")
     integral = F.when(
         c.rlike(NUMERIC_TEXT) & (F.abs(d) < F.lit(_LONG_MAX)) & (d == F.floor(d)),
         d.cast("bigint"),
     )
-    return F.when(c.rlike(NUMERIC_TEXT), F.coalesce(F.trim(c).try_cast("bigint"), integral))
+    return F.when(c.rlike(NUMERIC_TEXT), F.coalesce(trim_ws(c).try_cast("bigint"), integral))
 
 
 def json_kind(v) -> Column:

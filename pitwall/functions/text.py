@@ -13,13 +13,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_ws(c) -> Column:
+    """Text without leading and trailing white space (any Unicode white space, not only blanks)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 # 'm:ss.fff' (minutes, then seconds) or 'ss.fff' (seconds only).
 _LAP = r"^(?:(\d+):)?(\d+(?:\.\d+)?)$"
 
 
 def lap_seconds(c) -> Column:
     """Seconds from a lap time 'm:ss.fff' or 'ss.fff'; null for other text."""
-    t = F.trim(_col(c))
+    t = trim_ws(c)
     ok = t.rlike(_LAP)
     minutes = F.regexp_extract(t, _LAP, 1)
     seconds = F.regexp_extract(t, _LAP, 2).try_cast("double")
@@ -33,7 +38,7 @@ _DIST = r"^([0-9]+(?:\.[0-9]+)?|\.[0-9]+)\s*(km|m)$"
 
 def distance_km(c) -> Column:
     """Kilometres from distance text 'N km' or 'N m'; null for other text."""
-    t = F.lower(F.trim(_col(c)))
+    t = F.lower(trim_ws(c))
     value = F.regexp_extract(t, _DIST, 1).try_cast("double")
     unit = F.regexp_extract(t, _DIST, 2)
     return F.when(t.rlike(_DIST), F.when(unit == "km", value).otherwise(value / 1000.0))
@@ -44,7 +49,7 @@ _YMD = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 def ymd_date(c) -> Column:
     """Date from trimmed 'YYYY-MM-DD' text; null for anything else (or an impossible date)."""
-    t = F.trim(_col(c))
+    t = trim_ws(c)
     return F.when(t.rlike(_YMD), F.try_to_date(t, "yyyy-MM-dd"))
 
 
@@ -59,7 +64,7 @@ def iso_instant_utc(c) -> Column:
     the session time zone; the result is that instant written in UTC.
     Unreadable text gives null.
     """
-    t = F.trim(_col(c))
+    t = trim_ws(c)
     instant = F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     seconds = (F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)")
     utc = F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.text import iso_instant_utc, name_normal_form, ymd_date
+from pitwall.functions.text import iso_instant_utc, name_normal_form, trim_ws, ymd_date
 from pitwall.operators.asof import asof_join
 from pitwall.plans.current import (
     current_driver_standings, current_races, current_team_standings, latest_drivers, latest_teams,
@@ -200,7 +200,7 @@ def points_cube(spark: SparkSession, root: str) -> DataFrame:
     """Points over every combination of season and nationality, with subtotals and total."""
     cur = current_driver_standings(spark, root, ["points"])
     nat = latest_drivers(spark, root, ["nationality"]).select(
-        F.col("id").alias("driver_id"), F.lower(F.trim("nationality")).alias("nat"))
+        F.col("id").alias("driver_id"), F.lower(trim_ws("nationality")).alias("nat"))
     j = cur.join(nat, "driver_id", "left").withColumn(
         "nationality", F.when(F.col("nat").isNull() | (F.col("nat") == ""), F.lit("unknown")).otherwise(F.col("nat")))
     cube = j.cube("season", "nationality").agg(

@@ -133,3 +133,14 @@ def test_connected_components_long_chain(spark):
     nodes = spark.createDataFrame([(i,) for i in list(range(301)) + [400, 401, 402, 500]], "id long")
     got = {r.id: r.label for r in connected_components(nodes, spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == {**{i: 0 for i in range(301)}, 400: 400, 401: 400, 402: 400, 500: 500}
+
+
+def test_trimming_covers_unicode_white_space(spark):
+    from pitwall.functions.numbers import json_double, json_long
+    from pitwall.functions.text import trim_ws
+    # Made-up values padded with tabs, newlines and no-break spaces.
+    df = spark.createDataFrame([("\t 12.5\u00a0", "\n5412 M\u00a0", "\u00a0Spain\u2003", "25.0 ")],
+                               "p string, d string, c string, n string")
+    r = df.select(json_double("p").alias("p"), distance_km("d").alias("d"), trim_ws("c").alias("c"),
+                  json_long("n").alias("n"), json_long(F.lit("12.5")).alias("frac")).first()
+    assert (r.p, r.d, r.c, r.n, r.frac) == (12.5, pytest.approx(5.412), "Spain", 25, None)
