@@ -69,38 +69,37 @@ def weighted_pagerank_by_groups(members: DataFrame, damping: float = 0.85, tol:
     Nodes without out-links spread their rank uniformly; iteration stops when
     the L1 change is below ``tol``.
     """
-    nodes = members.select("node").distinct().checkpoint(eager=True)
-    n = nodes.count()
     m = members.filter(F.col("score").isNotNull())
     # Rank of each member's score within its group: equal scores share a rank.
-    w_rank = Window.partitionBy("group").orderBy("score")
-    m = m.withColumn("r", F.dense_rank().over(w_rank))
+    m = m.withColumn("r", F.dense_rank().over(Window.partitionBy("group").orderBy("score")))
     above = F.count(F.lit(1)).over(Window.partitionBy("group").orderBy("r").rangeBetween(1, Window.unboundedFollowing))
-    m = m.withColumn("above", above).checkpoint(eager=True)
-    outw = m.groupBy("node").agg(F.sum("above").alias("outw")).checkpoint(eager=True)
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    m = m.withColumn("above", above).select("group", "node", "r", "above").checkpoint(eager=True)
+    # Each node with its out-weight (mates above it, over all its groups).
+    outw = m.groupBy("node").agg(F.sum("above").alias("outw"))
+    info = (members.select("node").distinct().join(outw, "node", "left")
+            .select("node", F.coalesce("outw", F.lit(0)).cast("double").alias("outw")).checkpoint(eager=True))
+    n = info.count()
+    ranks = info.select("node", "outw", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    dangling = ranks.agg(F.sum(F.when(F.col("outw") == 0, F.col("rank")))).first()[0] or 0.0
     below = Window.partitionBy("group").orderBy("r").rangeBetween(Window.unboundedPreceding, -1)
-    stats = ranks.join(outw, "node", "left").agg(
-        F.sum(F.when(F.coalesce(F.col("outw"), F.lit(0)) == 0, F.col("rank"))).alias("dangling")).first()
-    dangling = stats["dangling"] or 0.0
     for _ in range(max_iter):
-        per_edge = ranks.join(outw.filter(F.col("outw") > 0), "node").select(
-            "node", (F.col("rank") / F.col("outw")).alias("per_edge"))
+        per_edge = ranks.filter(F.col("outw") > 0).select("node", (F.col("rank") / F.col("outw")).alias("per_edge"))
         flow = (m.join(per_edge, "node", "left")
                 .withColumn("inflow", F.coalesce(F.sum("per_edge").over(below), F.lit(0.0)))
                 .groupBy("node").agg(F.sum("inflow").alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        step = nodes.join(flow, "node", "left").select(
-            "node", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")).persist()
+        # The step keeps the previous rank beside the new one, so the L1 change
+        # and the next dangling mass are read from the written step alone.
+        step = (ranks.join(flow, "node", "left")
+                .select("node", "outw", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                        F.col("rank").alias("old"))
+                .persist())
         new = step.checkpoint(eager=True)
         step.unpersist()
-        # One pass gives both the L1 change and the next step's dangling mass.
-        stats = (new.join(ranks.withColumnRenamed("rank", "old"), "node").join(outw, "node", "left")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                      F.sum(F.when(F.coalesce(F.col("outw"), F.lit(0)) == 0, F.col("rank"))).alias("dangling"))
-                 .first())
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("outw") == 0, F.col("rank"))).alias("dangling")).first()
         dangling = stats["dangling"] or 0.0
-        ranks = new
+        ranks = new.drop("old")
         if stats["delta"] < tol:
             break
-    return ranks
+    return ranks.select("node", "rank")
