@@ -219,3 +219,88 @@ FROM current_races c LEFT JOIN names n ON n.id = c.fastest_lap_driver_id
 WHERE status = 'Completed' AND fastest_lap_driver_id IS NOT NULL
 GROUP BY fastest_lap_driver_id
 """
+
+
+def _trim(expr: str) -> str:
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+# Team points against the sum of its drivers' points, per season and team.
+STANDINGS_TEAM_CONSISTENCY_SQL = f"""
+WITH {CURRENT_STANDINGS_CTE}, {CURRENT_TEAM_STANDINGS_CTE},
+drivers AS (SELECT season, team_id, sum(points) AS dp FROM current_standings
+            WHERE team_id IS NOT NULL GROUP BY season, team_id)
+SELECT t.season, t.team_id, t.points AS team_points, coalesce(d.dp, 0) AS driver_points,
+       t.points - coalesce(d.dp, 0) AS difference
+FROM current_team_standings t LEFT JOIN drivers d ON d.season IS NOT DISTINCT FROM t.season
+     AND d.team_id IS NOT DISTINCT FROM t.team_id
+"""
+
+# Circuits by the decade of their first grand prix.
+CIRCUIT_DEBUT_DECADES_SQL = f"""
+SELECT CAST(floor({_long('first_grand_prix')} / 10) * 10 AS BIGINT) AS decade, count(*) AS circuits
+FROM ({_latest_records('circuit_responses')}) GROUP BY 1
+"""
+
+# Drivers per nationality with titles and podiums.
+DRIVER_NATIONALITY_SUMMARY_SQL = f"""
+SELECT CASE WHEN n IS NULL OR n = '' THEN 'unknown' ELSE n END AS nationality,
+       count(*) AS drivers, sum(wc) AS world_championships, sum(pod) AS podiums
+FROM (SELECT lower({_trim(_get('nationality'))}) AS n, {_long('world_championships')} AS wc,
+             {_long('podiums')} AS pod
+      FROM ({_latest_records('driver_responses', '$.response[*].response[*]')}))
+GROUP BY 1
+"""
+
+# Per race seen in the live polls: polls, furthest lap, first and last seen.
+LIVE_RACES_LATEST_SQL = f"""
+SELECT {_long('id')} AS race_id, count(DISTINCT response_id) AS polls,
+       max({_long('laps.current')}) AS max_lap, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM ({_records('race_responses')})
+WHERE request = 'races?live=all' AND json_type(rec) <> 'NULL'
+GROUP BY 1
+"""
+
+# Valid responses whose envelope results count disagrees with the records delivered.
+RESULTS_COUNT_MISMATCH_SQL = f"""
+WITH landed AS (SELECT DISTINCT feed, response_id, request, http_status, body
+                FROM ({_all_feeds('response_id, request, http_status, body')})),
+valid AS (SELECT feed, response_id, request,
+                 CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS doc
+          FROM landed),
+shaped AS (SELECT feed, response_id, request, doc FROM valid
+           WHERE doc IS NOT NULL AND json_type(doc) = 'OBJECT' AND json_type(doc, '$.response') = 'ARRAY'),
+counted AS (SELECT feed, response_id, request,
+                   CAST({_num("json_extract_string(doc, '$.results')")} AS BIGINT) AS results,
+                   CAST(json_array_length(doc, '$.response') AS BIGINT) AS elements
+            FROM shaped)
+SELECT * FROM counted WHERE results IS NOT NULL AND results <> elements
+"""
+
+# Each driver's stated position against their previous season present.
+RANK_CHANGE_BY_SEASON_SQL = f"""
+WITH {CURRENT_STANDINGS_CTE}
+SELECT driver_id, season, position,
+       lag(position) OVER (PARTITION BY driver_id ORDER BY season) AS previous_position,
+       lag(position) OVER (PARTITION BY driver_id ORDER BY season) - position AS change
+FROM current_standings
+"""
+
+# Changes of team between consecutive seasons a driver appears in (with a team).
+DRIVER_TEAM_MOVES_SQL = f"""
+WITH {CURRENT_STANDINGS_CTE},
+seq AS (SELECT driver_id, season, team_id,
+               lag(season) OVER (PARTITION BY driver_id ORDER BY season) AS from_season,
+               lag(team_id) OVER (PARTITION BY driver_id ORDER BY season) AS from_team_id
+        FROM current_standings WHERE team_id IS NOT NULL)
+SELECT driver_id, from_season, season AS to_season, from_team_id, team_id AS to_team_id
+FROM seq WHERE from_season IS NOT NULL AND from_team_id <> team_id
+"""
+
+# Competitions that no current race belongs to.
+COMPETITIONS_WITHOUT_RACES_SQL = f"""
+WITH {CURRENT_RACES_CTE}
+SELECT {_long('id')} AS competition_id, {_get('name')} AS name
+FROM ({_latest_records('competition_responses')})
+WHERE {_long('id')} NOT IN (SELECT competition_id FROM current_races WHERE competition_id IS NOT NULL)
+"""

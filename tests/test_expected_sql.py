@@ -22,6 +22,14 @@ CASES = {
     "top_drivers_all_time": (standings.top_drivers_all_time, X.TOP_DRIVERS_ALL_TIME_SQL),
     "races_rollup": (races.races_rollup, X.RACES_ROLLUP_SQL),
     "fastest_lap_leaderboard": (races.fastest_lap_leaderboard, X.FASTEST_LAP_LEADERBOARD_SQL),
+    "standings_team_consistency": (standings.standings_team_consistency, X.STANDINGS_TEAM_CONSISTENCY_SQL),
+    "circuit_debut_decades": (dimensions.circuit_debut_decades, X.CIRCUIT_DEBUT_DECADES_SQL),
+    "driver_nationality_summary": (dimensions.driver_nationality_summary, X.DRIVER_NATIONALITY_SUMMARY_SQL),
+    "live_races_latest": (races.live_races_latest, X.LIVE_RACES_LATEST_SQL),
+    "results_count_mismatch": (quality.results_count_mismatch, X.RESULTS_COUNT_MISMATCH_SQL),
+    "rank_change_by_season": (standings.rank_change_by_season, X.RANK_CHANGE_BY_SEASON_SQL),
+    "driver_team_moves": (standings.driver_team_moves, X.DRIVER_TEAM_MOVES_SQL),
+    "competitions_without_races": (races.competitions_without_races, X.COMPETITIONS_WITHOUT_RACES_SQL),
 }
 
 
