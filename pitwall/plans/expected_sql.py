@@ -35,7 +35,9 @@ def _get(path: str) -> str:
 
 
 def _long(path: str) -> str:
-    return f"CAST({_num(_get(path))} AS BIGINT)"
+    # An integer: integral numbers only (a fractional value is null).
+    v = _num(_get(path))
+    return f"CASE WHEN {v} = floor({v}) THEN CAST({v} AS BIGINT) END"
 
 
 CURRENT_STANDINGS_CTE = f"""
@@ -57,7 +59,7 @@ race_records AS (
     SELECT response_id, request, fetched_at, pos,
            {_long('id')} AS id, {_long('season')} AS season, {_get('status')} AS status,
            {_long('circuit.id')} AS circuit_id, {_long('competition.id')} AS competition_id,
-           {_get('weather')} AS weather,
+           {_get('weather')} AS weather, {_get('date')} AS date,
            {_long('fastest_lap.driver.id')} AS fastest_lap_driver_id
     FROM ({_records('race_responses')}) WHERE json_type(rec) <> 'NULL'
 ),
@@ -304,3 +306,84 @@ SELECT {_long('id')} AS competition_id, {_get('name')} AS name
 FROM ({_latest_records('competition_responses')})
 WHERE {_long('id')} NOT IN (SELECT competition_id FROM current_races WHERE competition_id IS NOT NULL)
 """
+
+
+def _typed(fields) -> str:
+    cols = []
+    for name, path, kind in fields:
+        expr = _long(path) if kind == "bigint" else _num(_get(path)) if kind == "double" else _get(path)
+        cols.append(f"{expr} AS {name}")
+    return ", ".join(cols)
+
+
+# Flat competitions: one row per element of each valid response (null elements give null rows).
+FLATTEN_COMPETITIONS_SQL = f"""
+SELECT {_typed([("id", "id", "bigint"), ("city", "location.city", "string"),
+                ("country", "location.country", "string"), ("name", "name", "string")])}
+FROM ({_records('competition_responses')})
+"""
+
+# Flat team standings.
+FLATTEN_TEAM_RANKINGS_SQL = f"""
+SELECT {_typed([("points", "points", "double"), ("position", "position", "bigint"), ("season", "season", "bigint"),
+                ("team_id", "team.id", "bigint"), ("team_logo", "team.logo", "string"),
+                ("team_name", "team.name", "string")])}
+FROM ({_records('team_standing_responses')})
+"""
+
+# Each season's calendar from the current race states.
+SEASON_CALENDAR_SQL = f"""
+WITH {CURRENT_RACES_CTE},
+starts AS (SELECT id, season, status,
+                  timezone('UTC', try_strptime({_trim('date')}, '%Y-%m-%dT%H:%M:%S%z')) AS start
+           FROM current_races)
+SELECT season, count(DISTINCT id) AS races, min(start) AS first_race, max(start) AS last_race,
+       count(*) FILTER (WHERE status = 'Completed') AS completed,
+       count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'Scheduled') AS scheduled,
+       count(*) FILTER (WHERE status = 'Live') AS live
+FROM starts GROUP BY season
+"""
+
+_KM = (f"CASE WHEN regexp_full_match(lower({_trim(_get('distance'))}), '([0-9]+([.][0-9]+)?|[.][0-9]+)\\s*(km|m)') "
+       f"THEN CAST(regexp_extract(lower({_trim(_get('distance'))}), '^([0-9]+([.][0-9]+)?|[.][0-9]+)', 1) AS DOUBLE) "
+       f"/ CASE WHEN lower({_trim(_get('distance'))}) LIKE '%km' THEN 1 ELSE 1000 END END")
+
+# Race distance in kilometres, totalled per season.
+RACE_DISTANCE_KM_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_long('id')}
+                 ORDER BY fetched_at DESC, response_id DESC, pos) AS rn
+                 FROM ({_records('race_responses')}) WHERE json_type(rec) <> 'NULL' AND {_long('id')} IS NOT NULL)
+  WHERE rn = 1),
+km AS (SELECT {_long('id')} AS id, {_long('season')} AS season, {_KM} AS km FROM latest)
+SELECT season, count(DISTINCT id) AS races, count(km) AS races_with_distance, sum(km) AS total_km,
+       avg(km) AS average_km
+FROM km GROUP BY season
+"""
+
+# Drivers per team and season with the team's most common name among them.
+TEAM_ROSTER_SIZES_SQL = f"""
+WITH {CURRENT_STANDINGS_CTE},
+sizes AS (SELECT season, team_id, count(DISTINCT driver_id) AS drivers FROM current_standings
+          WHERE team_id IS NOT NULL GROUP BY season, team_id),
+names AS (SELECT season, team_id, team_name, row_number() OVER (PARTITION BY season, team_id
+                 ORDER BY count(*) DESC, team_name) AS k
+          FROM current_standings WHERE team_id IS NOT NULL AND team_name IS NOT NULL
+          GROUP BY season, team_id, team_name)
+SELECT s.season, s.team_id, s.drivers, n.team_name
+FROM sizes s LEFT JOIN names n ON n.season IS NOT DISTINCT FROM s.season AND n.team_id = s.team_id AND n.k = 1
+"""
+
+# Seasons each team topped the team standings.
+TEAM_TITLE_HISTORY_SQL = f"""
+WITH {CURRENT_TEAM_STANDINGS_CTE},
+named AS (SELECT c.*, {_get('team.name')} AS team_name
+          FROM current_team_standings c JOIN (
+            SELECT response_id AS rid, pos AS p, rec FROM ({_records('team_standing_responses')})) r
+          ON r.rid = c.response_id AND r.p = c.pos),
+best AS (SELECT *, max(points) OVER (PARTITION BY season) AS top FROM named)
+SELECT team_id, arg_max(team_name, season) AS team_name, count(DISTINCT season) AS seasons,
+       count(DISTINCT CASE WHEN points = top THEN season END) AS titles
+FROM best GROUP BY team_id
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from pitwall.plans import expected_sql as X
-from pitwall.plans import dimensions, quality, races, standings, views
+from pitwall.plans import dimensions, flatten, quality, races, standings, views
 from pitwall.plans.feeds import ALL_FEEDS
 
 CASES = {
@@ -30,6 +30,12 @@ CASES = {
     "rank_change_by_season": (standings.rank_change_by_season, X.RANK_CHANGE_BY_SEASON_SQL),
     "driver_team_moves": (standings.driver_team_moves, X.DRIVER_TEAM_MOVES_SQL),
     "competitions_without_races": (races.competitions_without_races, X.COMPETITIONS_WITHOUT_RACES_SQL),
+    "flatten_competitions": (flatten.flatten_competitions, X.FLATTEN_COMPETITIONS_SQL),
+    "flatten_team_rankings": (flatten.flatten_team_rankings, X.FLATTEN_TEAM_RANKINGS_SQL),
+    "season_calendar": (races.season_calendar, X.SEASON_CALENDAR_SQL),
+    "race_distance_km": (races.race_distance_km, X.RACE_DISTANCE_KM_SQL),
+    "team_roster_sizes": (standings.team_roster_sizes, X.TEAM_ROSTER_SIZES_SQL),
+    "team_title_history": (standings.team_title_history, X.TEAM_TITLE_HISTORY_SQL),
 }
 
 
