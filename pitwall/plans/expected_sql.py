@@ -387,3 +387,69 @@ SELECT team_id, arg_max(team_name, season) AS team_name, count(DISTINCT season)
        count(DISTINCT CASE WHEN points = top THEN season END) AS titles
 FROM best GROUP BY team_id
 """
+
+# Flat circuits.
+FLATTEN_CIRCUITS_SQL = f"""
+SELECT {_typed([("capacity", "capacity", "bigint"), ("competition_id", "competition.id", "bigint"),
+                ("competition_location_city", "competition.location.city", "string"),
+                ("competition_location_country", "competition.location.country", "string"),
+                ("competition_name", "competition.name", "string"),
+                ("first_grand_prix", "first_grand_prix", "bigint"), ("id", "id", "bigint"),
+                ("image", "image", "string"), ("lap_record_driver", "lap_record.driver", "string"),
+                ("lap_record_time", "lap_record.time", "string"), ("lap_record_year", "lap_record.year", "bigint"),
+                ("laps", "laps", "bigint"), ("length", "length", "string"), ("name", "name", "string")])}
+FROM ({_records('circuit_responses')})
+"""
+
+# Flat teams.
+FLATTEN_TEAMS_SQL = f"""
+SELECT {_typed([("base", "base", "string"), ("chassis", "chassis", "string"), ("director", "director", "string"),
+                ("engine", "engine", "string"), ("fastest_laps", "fastest_laps", "bigint"),
+                ("first_team_entry", "first_team_entry", "bigint"),
+                ("highest_race_finish_number", "highest_race_finish.number", "bigint"),
+                ("highest_race_finish_position", "highest_race_finish.position", "bigint"),
+                ("id", "id", "bigint"), ("logo", "logo", "string"), ("name", "name", "string"),
+                ("pole_positions", "pole_positions", "bigint"), ("president", "president", "string"),
+                ("technical_manager", "technical_manager", "string"), ("tyres", "tyres", "string"),
+                ("world_championships", "world_championships", "bigint")])}
+FROM ({_records('team_responses')})
+"""
+
+# Flat drivers: records sit in the inner response arrays of each envelope element.
+FLATTEN_DRIVERS_SQL = f"""
+SELECT {_typed([("abbr", "abbr", "string"), ("birthdate", "birthdate", "string"),
+                ("birthplace", "birthplace", "string"), ("country_code", "country.code", "string"),
+                ("country_name", "country.name", "string"), ("grands_prix_entered", "grands_prix_entered", "bigint"),
+                ("highest_grid_position", "highest_grid_position", "bigint"),
+                ("highest_race_finish_number", "highest_race_finish.number", "bigint"),
+                ("highest_race_finish_position", "highest_race_finish.position", "bigint"),
+                ("id", "id", "bigint"), ("image", "image", "string"), ("name", "name", "string"),
+                ("nationality", "nationality", "string"), ("number", "number", "bigint"),
+                ("podiums", "podiums", "bigint"), ("world_championships", "world_championships", "bigint")])}
+FROM (SELECT unnest(json_extract(body, '$.response[*].response[*]')) AS rec FROM ({_valid('driver_responses')}))
+"""
+
+# Flat races of all seasons (live polls included).
+FLATTEN_RACES_SQL = f"""
+SELECT {_typed([("circuit_id", "circuit.id", "bigint"), ("circuit_image", "circuit.image", "string"),
+                ("circuit_name", "circuit.name", "string"), ("competition_id", "competition.id", "bigint"),
+                ("city", "competition.location.city", "string"), ("country", "competition.location.country", "string"),
+                ("competition_name", "competition.name", "string"), ("date", "date", "string"),
+                ("distance", "distance", "string"), ("fastest_lap_driver_id", "fastest_lap.driver.id", "bigint"),
+                ("fastest_lap_time", "fastest_lap.time", "string"), ("id", "id", "bigint"),
+                ("current_lap", "laps.current", "bigint"), ("total_laps", "laps.total", "bigint"),
+                ("season", "season", "bigint"), ("status", "status", "string"), ("timezone", "timezone", "string"),
+                ("type", "type", "string"), ("weather", "weather", "string")])}
+FROM ({_records('race_responses')})
+"""
+
+# Flat driver standings of all seasons.
+FLATTEN_DRIVER_RANKINGS_SQL = f"""
+SELECT {_typed([("behind", "behind", "double"), ("driver_abbr", "driver.abbr", "string"),
+                ("driver_id", "driver.id", "bigint"), ("driver_image", "driver.image", "string"),
+                ("driver_name", "driver.name", "string"), ("driver_number", "driver.number", "bigint"),
+                ("points", "points", "double"), ("position", "position", "bigint"), ("season", "season", "bigint"),
+                ("team_id", "team.id", "bigint"), ("team_logo", "team.logo", "string"),
+                ("team_name", "team.name", "string"), ("wins", "wins", "bigint")])}
+FROM ({_records('driver_standing_responses')})
+"""

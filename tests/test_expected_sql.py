@@ -32,6 +32,11 @@ CASES = {
     "competitions_without_races": (races.competitions_without_races, X.COMPETITIONS_WITHOUT_RACES_SQL),
     "flatten_competitions": (flatten.flatten_competitions, X.FLATTEN_COMPETITIONS_SQL),
     "flatten_team_rankings": (flatten.flatten_team_rankings, X.FLATTEN_TEAM_RANKINGS_SQL),
+    "flatten_circuits": (flatten.flatten_circuits, X.FLATTEN_CIRCUITS_SQL),
+    "flatten_teams": (flatten.flatten_teams, X.FLATTEN_TEAMS_SQL),
+    "flatten_drivers": (flatten.flatten_drivers, X.FLATTEN_DRIVERS_SQL),
+    "flatten_races": (flatten.flatten_races, X.FLATTEN_RACES_SQL),
+    "flatten_driver_rankings": (flatten.flatten_driver_rankings, X.FLATTEN_DRIVER_RANKINGS_SQL),
     "season_calendar": (races.season_calendar, X.SEASON_CALENDAR_SQL),
     "race_distance_km": (races.race_distance_km, X.RACE_DISTANCE_KM_SQL),
     "team_roster_sizes": (standings.team_roster_sizes, X.TEAM_ROSTER_SIZES_SQL),
