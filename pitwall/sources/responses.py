@@ -34,17 +34,35 @@ def table_path(root: str, feed: Feed) -> str:
     return f"{root.rstrip('/')}/{feed.table}.parquet"
 
 
+SPREAD_BYTES = 1 << 19  # stored (compressed) input per parsing task when spreading
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table that arrives in fewer splits than the cluster has cores.
 
     Parsing bodies is the CPU-heavy step; a landed table stored as a few large
-    files would otherwise be parsed by a few tasks. A table of many files
-    already has enough splits and is left alone (no shuffle).
+    files would otherwise be parsed by a few tasks. Such a table is spread over
+    about one task per half MB stored, up to two tasks per core (bodies differ
+    in size, so more tasks than cores balance the load); a table of many files
+    already has enough splits and is left alone (no shuffle), and a small one
+    is not worth a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    want = min(2 * cores, _stored_bytes(df) // SPREAD_BYTES)
+    return df.repartition(want) if want > splits else df
 
 
 def read_responses(spark: SparkSession, root: str, feed: Feed, columns=RAW_COLUMNS,
