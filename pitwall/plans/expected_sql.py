@@ -117,7 +117,7 @@ GROUP BY fastest_lap_driver_id
 """
 
 # The three leading drivers of each season.
-SEASON_LEADERS_REFERENCE_SQL = f"""
+SEASON_LEADERS_EXPECTED_SQL = f"""
 WITH {CURRENT_STANDINGS_CTE}
 SELECT * FROM (
   SELECT season, CAST(row_number() OVER (PARTITION BY season
@@ -165,7 +165,7 @@ current_team_standings AS (
 )"""
 
 # Each driver's career from the current standings.
-DRIVER_CAREERS_REFERENCE_SQL = f"""
+DRIVER_CAREERS_EXPECTED_SQL = f"""
 WITH {CURRENT_STANDINGS_CTE}
 SELECT driver_id, count(DISTINCT season) AS seasons, coalesce(sum(points), 0) AS total_points,
        sum(wins) AS total_wins, min(position) AS best_position,
@@ -174,7 +174,7 @@ FROM current_standings GROUP BY driver_id
 """
 
 # Each team's points per season and the change since its previous season present.
-TEAM_TRENDS_REFERENCE_SQL = f"""
+TEAM_TRENDS_EXPECTED_SQL = f"""
 WITH {CURRENT_TEAM_STANDINGS_CTE}
 SELECT team_id, season, points, position,
        points - lag(points) OVER (PARTITION BY team_id ORDER BY season) AS change

@@ -143,7 +143,9 @@ def race_status_stream(spark: SparkSession, root: str, max_files_per_trigger: in
     src = stream_responses(spark, root, RACES, max_files_per_trigger)
     recs = records_from(src, RACES, ["id", "season", "status", "current_lap"], meta=("response_id", "fetched_at"))
     recs = recs.filter(F.col("id").isNotNull()).withColumnRenamed("id", "race_id")
-    recs = recs.withColumn("fetched_us", F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    # Microseconds since the epoch of the zone-less fetch time (no session time zone involved).
+    recs = recs.withColumn("fetched_us", F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"),
+                                                          F.col("fetched_at")))
     recs = recs.withColumn("event_time", _event_time()).withWatermark("event_time", LATENESS)
     recs = recs.withColumn("bucket", F.pmod(F.xxhash64("race_id"), F.lit(buckets)))
     return recs.groupBy("bucket").applyInPandasWithState(

@@ -14,10 +14,10 @@ CASES = {
     "cumulative_driver_points": (standings.cumulative_driver_points, X.CUMULATIVE_DRIVER_POINTS_SQL),
     "weather_by_circuit": (races.weather_by_circuit, X.WEATHER_BY_CIRCUIT_SQL),
     "race_status_history": (races.race_status_history, X.RACE_STATUS_HISTORY_SQL),
-    "season_leaders": (views.season_leaders, X.SEASON_LEADERS_REFERENCE_SQL),
+    "season_leaders": (views.season_leaders, X.SEASON_LEADERS_EXPECTED_SQL),
     "late_landing_audit": (quality.late_landing_audit, X.LATE_LANDING_SQL),
-    "driver_careers": (views.driver_careers, X.DRIVER_CAREERS_REFERENCE_SQL),
-    "team_trends": (views.team_trends, X.TEAM_TRENDS_REFERENCE_SQL),
+    "driver_careers": (views.driver_careers, X.DRIVER_CAREERS_EXPECTED_SQL),
+    "team_trends": (views.team_trends, X.TEAM_TRENDS_EXPECTED_SQL),
     "circuits_by_country": (dimensions.circuits_by_country, X.CIRCUITS_BY_COUNTRY_SQL),
     "top_drivers_all_time": (standings.top_drivers_all_time, X.TOP_DRIVERS_ALL_TIME_SQL),
     "races_rollup": (races.races_rollup, X.RACES_ROLLUP_SQL),

@@ -354,3 +354,14 @@ def test_race_state_merge_order_and_replay(spark, sf, scratch):
     got = {tuple(r) for r in table.read().select(*races.RACE_STATE_COLUMNS).collect()}
     want = {tuple(r) for r in races.latest_race_state(spark, sf).collect()}
     assert got == want
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf):
+    jobs = (quality.late_landing_audit, races.season_calendar, standings.standings_as_of_race)
+    utc = [sorted(map(tuple, job(spark, sf).collect()), key=repr) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = [sorted(map(tuple, job(spark, sf).collect()), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
