@@ -51,20 +51,20 @@ def flatten_to(spark: SparkSession, root: str, feed: Feed, path: str) -> DataFra
     return read_flat(spark, feed, path)
 
 
-def _job(feed: Feed):
+def _job(feed: Feed, name: str):
     def run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
         return flatten_to(spark, root, feed, out or run_folder(spark, feed.table.replace("_responses", "")))
-    run.__name__ = f"flatten_{feed.name}"
+    run.__name__ = run.__qualname__ = name
     run.__doc__ = (f"Flatten {feed.table} into its flat table, write it as Parquet"
                    f"{' partitioned by ' + feed.partition_by if feed.partition_by else ''},"
                    " and return the table read back.")
     return run
 
 
-flatten_competitions = _job(COMPETITIONS)
-flatten_circuits = _job(CIRCUITS)
-flatten_teams = _job(TEAMS)
-flatten_drivers = _job(DRIVERS)
-flatten_races = _job(RACES)
-flatten_driver_rankings = _job(DRIVER_STANDINGS)
-flatten_team_rankings = _job(TEAM_STANDINGS)
+flatten_competitions = _job(COMPETITIONS, "flatten_competitions")
+flatten_circuits = _job(CIRCUITS, "flatten_circuits")
+flatten_teams = _job(TEAMS, "flatten_teams")
+flatten_drivers = _job(DRIVERS, "flatten_drivers")
+flatten_races = _job(RACES, "flatten_races")
+flatten_driver_rankings = _job(DRIVER_STANDINGS, "flatten_driver_rankings")
+flatten_team_rankings = _job(TEAM_STANDINGS, "flatten_team_rankings")

@@ -64,21 +64,25 @@ def _define(spark: SparkSession, name: str, sql: str) -> DataFrame:
 
 
 def season_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Named view ``season_leaders``: the three leading drivers of each season, with their team."""
     current_driver_standings(spark, root).createOrReplaceTempView("current_driver_standings")
     return _define(spark, "season_leaders", SEASON_LEADERS_SQL)
 
 
 def driver_careers(spark: SparkSession, root: str) -> DataFrame:
+    """Named view ``driver_careers``: seasons raced, total points and wins, best stated position."""
     current_driver_standings(spark, root).createOrReplaceTempView("current_driver_standings")
     return _define(spark, "driver_careers", DRIVER_CAREERS_SQL)
 
 
 def team_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Named view ``team_trends``: each team's points and position per season, and the change in points."""
     current_team_standings(spark, root).createOrReplaceTempView("current_team_standings")
     return _define(spark, "team_trends", TEAM_TRENDS_SQL)
 
 
 def circuit_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Named view ``circuit_activity``: races, completed races, fastest-lap drivers and seasons per circuit."""
     current_races(spark, root, ["circuit_id", "status", "fastest_lap_driver_id", "season"]).createOrReplaceTempView("current_races")
     latest_circuits(spark, root, ["name"]).createOrReplaceTempView("latest_circuits")
     return _define(spark, "circuit_activity", CIRCUIT_ACTIVITY_SQL)
