@@ -26,7 +26,9 @@ def _col(c) -> Column:
 def json_double(c) -> Column:
     """Double from a JSON number or numeric text; null for anything else."""
     c = _col(c)
-    return F.when(c.rlike(NUMERIC_TEXT), trim_ws(c).try_cast("double"))
+    # The plain cast covers nearly every value; only text padded with
+    # non-ASCII white space takes the slower trimming path.
+    return F.when(c.rlike(NUMERIC_TEXT), F.coalesce(c.try_cast("double"), trim_ws(c).try_cast("double")))
 
 
 def json_long(c) -> Column:
@@ -35,12 +37,14 @@ def json_long(c) -> Column:
     A fractional value is not an integer and gives null, as does other text.
     """
     c = _col(c)
+    # Integer text casts directly (no pattern match needed: the cast accepts
+    # only an optional sign and digits); other numeric text must be integral.
     d = trim_ws(c).try_cast("double")
     integral = F.when(
         c.rlike(NUMERIC_TEXT) & (F.abs(d) < F.lit(_LONG_MAX)) & (d == F.floor(d)),
         d.cast("bigint"),
     )
-    return F.when(c.rlike(NUMERIC_TEXT), F.coalesce(trim_ws(c).try_cast("bigint"), integral))
+    return F.coalesce(c.try_cast("bigint"), integral)
 
 
 def json_kind(v) -> Column:

@@ -9,13 +9,14 @@ created from queries.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.checks import preview, verify_table
 from pitwall.operators.combine import combine_seasons as stack_seasons
-from pitwall.plans.feeds import ALL_FEEDS, FLAT_TABLE, RACES, Feed
+from pitwall.plans.feeds import ALL_FEEDS, FEEDS, FLAT_TABLE, RACES, Feed
 from pitwall.plans.flatten import flat_schema, flatten_feed, flatten_to, read_flat
 from pitwall.session import run_folder
 from pitwall.sources.catalog import create_table_as, query_tables, register_table
@@ -52,7 +53,6 @@ def register_catalog(spark: SparkSession, root: str, database: str = RAW_DB) ->
         t = spark.table(f"{database}.{name}")
         rows.append(t.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(t.columns)).alias("column_count")))
-    from functools import reduce
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -75,7 +75,6 @@ def combined_season_table(spark: SparkSession, feed: Feed, path: str) -> DataFra
 
 def combine_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Stack the per-season slices of races and standings; rows per combined table and season."""
-    from pitwall.plans.feeds import FEEDS
     out = run_folder(spark, "seasons")
     parts = []
     for name in SEASONAL:
@@ -84,7 +83,6 @@ def combine_seasons(spark: SparkSession, root: str) -> DataFrame:
         combined = combined_season_table(spark, feed, paths[FLAT_TABLE[name]])
         parts.append(combined.groupBy("season").agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(FLAT_TABLE[name]).alias("table_name"), "season", "row_count"))
-    from functools import reduce
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -108,7 +106,6 @@ def build_modelled_database(spark: SparkSession, root: str, raw_db: str = RAW_DB
         report.append(t.agg(F.count(F.lit(1)).alias("row_count"),
                             F.countDistinct(feed.id_column).alias("distinct_ids"))
                       .select(F.lit(name).alias("table_name"), "row_count", "distinct_ids"))
-    from functools import reduce
     return reduce(DataFrame.unionByName, report)
 
 
@@ -124,7 +121,6 @@ LEFT JOIN (SELECT season, count(*) AS team_standings FROM team_rankings GROUP BY
 def adhoc_catalog_sql(spark: SparkSession, root: str, sql: str = ADHOC_EXAMPLE_SQL,
                       database: str = RAW_DB) -> DataFrame:
     """Register the seasonal flat tables and run the given SQL over them."""
-    from pitwall.plans.feeds import FEEDS
     out = run_folder(spark, "adhoc")
     paths = flatten_all(spark, root, out, [FEEDS[n] for n in SEASONAL])
     register_flat_tables(spark, paths, database)

@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.numbers import json_long
+from pitwall.operators.merge import KeyedTable
+from pitwall.session import run_folder
 from pitwall.functions.text import distance_km, iso_instant_utc, lap_seconds
 from pitwall.plans.current import (
     current_races, latest_circuits, latest_competitions, latest_drivers,
 )
-from pitwall.plans.feeds import CIRCUITS, COMPETITIONS, DRIVERS, RACES
-from pitwall.sources.responses import feed_records, read_responses, valid_documents, explode_records, record_schema
+from pitwall.plans.feeds import CIRCUITS, COMPETITIONS, DRIVER_STANDINGS, DRIVERS, RACES
+from pitwall.sources.responses import explode_records, feed_records, read_responses, record_schema, valid_documents
 
 LIVE_POLL = "races?live=all"
 
@@ -112,7 +115,6 @@ def live_races_latest(spark: SparkSession, root: str) -> DataFrame:
     raw = raw.filter(F.col("request") == LIVE_POLL)
     docs = valid_documents(raw, RACES, record_schema(["id", "laps.current"]))
     recs = explode_records(docs, RACES).filter(F.col("rec").isNotNull())
-    from pitwall.functions.numbers import json_long
     recs = recs.select("response_id", "fetched_at", json_long("rec.id").alias("race_id"),
                        json_long("rec.laps.current").alias("lap"))
     return recs.groupBy("race_id").agg(
@@ -151,8 +153,6 @@ def orphan_race_references(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_race_state(spark: SparkSession, root: str) -> DataFrame:
     """Most recent state of every race, as a current-races table would hold it."""
-    from pitwall.operators.merge import KeyedTable
-    from pitwall.session import run_folder
     table = KeyedTable(spark, run_folder(spark, "current_races"), keys=["race_id"])
     table.merge(race_state_updates(spark, root))
     return table.read().select(*RACE_STATE_COLUMNS)
@@ -198,7 +198,6 @@ def standings_freshness(spark: SparkSession, root: str) -> DataFrame:
     A season whose latest driver standings were fetched before its last
     completed race started has standings that miss that race (stale = true).
     """
-    from pitwall.plans.feeds import DRIVER_STANDINGS
     races = current_races(spark, root, ["season", "status", "date"]).filter(F.col("status") == "Completed")
     last_race = races.groupBy("season").agg(F.max(iso_instant_utc("date")).alias("last_completed_race"))
     fetches = feed_records(spark, root, DRIVER_STANDINGS, ["season"], meta=("fetched_at",))

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import iso_instant_utc, name_normal_form, trim_ws, ymd_date
 from pitwall.operators.asof import asof_join
+from pitwall.operators.merge import KeyedTable
+from pitwall.session import run_folder
 from pitwall.plans.current import (
     current_driver_standings, current_races, current_team_standings, latest_drivers, latest_teams,
 )
-from pitwall.plans.feeds import DRIVER_STANDINGS
+from pitwall.plans.feeds import DRIVER_STANDINGS, TEAM_STANDINGS
 from pitwall.sources.responses import feed_records
 
 
@@ -252,7 +254,6 @@ def driver_standing_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def team_standing_updates(spark: SparkSession, root: str) -> DataFrame:
     """Team standing records with non-null season and team, ready to merge."""
-    from pitwall.plans.feeds import TEAM_STANDINGS
     recs = feed_records(spark, root, TEAM_STANDINGS, ["season", "team_id", "position", "points", "team_name"],
                         meta=("response_id", "fetched_at"), with_position=True)
     return recs.filter(F.col("season").isNotNull() & F.col("team_id").isNotNull())
@@ -260,8 +261,6 @@ def team_standing_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_driver_standings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Merge driver standing fetches into the current standings table keyed by (season, driver)."""
-    from pitwall.operators.merge import KeyedTable
-    from pitwall.session import run_folder
     table = KeyedTable(spark, path or run_folder(spark, "driver_standings"), ["season", "driver_id"])
     table.merge(driver_standing_updates(spark, root))
     return table.read().select(*UPSERT_DRIVER_COLUMNS)
@@ -269,8 +268,6 @@ def upsert_driver_standings(spark: SparkSession, root: str, path: str | None = N
 
 def upsert_team_standings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Merge team standing fetches into the current team standings table keyed by (season, team)."""
-    from pitwall.operators.merge import KeyedTable
-    from pitwall.session import run_folder
     table = KeyedTable(spark, path or run_folder(spark, "team_standings"), ["season", "team_id"])
     table.merge(team_standing_updates(spark, root))
     return table.read().select(*UPSERT_TEAM_COLUMNS)

@@ -34,7 +34,7 @@ def table_path(root: str, feed: Feed) -> str:
     return f"{root.rstrip('/')}/{feed.table}.parquet"
 
 
-SPREAD_BYTES = 1 << 19  # stored (compressed) input per parsing task when spreading
+SPREAD_BYTES = 1 << 17  # stored (compressed) input per parsing task when spreading
 
 
 def _stored_bytes(df: DataFrame) -> int:
@@ -52,7 +52,7 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parsing bodies is the CPU-heavy step; a landed table stored as a few large
     files would otherwise be parsed by a few tasks. Such a table is spread over
-    about one task per half MB stored, up to two tasks per core (bodies differ
+    about one task per 128 KB stored, up to two tasks per core (bodies differ
     in size, so more tasks than cores balance the load); a table of many files
     already has enough splits and is left alone (no shuffle), and a small one
     is not worth a shuffle.
