@@ -92,7 +92,6 @@ def build_modelled_database(spark: SparkSession, root: str, raw_db: str = RAW_DB
     out = run_folder(spark, "model")
     paths = flatten_all(spark, root, f"{out}/raw")
     register_flat_tables(spark, paths, raw_db)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{model_db}`")
     by_table = {FLAT_TABLE[f.name]: f for f in ALL_FEEDS}
     report = []
     for name, path in paths.items():

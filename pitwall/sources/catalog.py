@@ -9,6 +9,12 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _create_database(spark: SparkSession, database: str, next_to: str) -> None:
+    """Create the database if absent, located beside the data it catalogs (not in a local warehouse)."""
+    parent = next_to.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)} LOCATION '{parent}/{database}.db'")
+
+
 def register_table(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = False) -> str:
     """Register the Parquet dataset at ``path`` as ``database.name`` with its discovered schema.
 
@@ -16,7 +22,7 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, par
     elsewhere is re-pointed. Partitioned datasets get their partitions
     recovered so every partition is visible.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
+    _create_database(spark, database, path)
     full = f"{_q(database)}.{_q(name)}"
     if spark.catalog.tableExists(name, database):
         loc = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect() if r[0] == "Location"]
@@ -38,6 +44,6 @@ def query_tables(spark: SparkSession, sql: str, args=None, database: str | None
 
 def create_table_as(spark: SparkSession, df: DataFrame, database: str, name: str, path: str) -> str:
     """Store a query result as a table of a separate database (replacing an earlier one)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
+    _create_database(spark, database, path)
     df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(f"{database}.{name}")
     return f"{database}.{name}"
