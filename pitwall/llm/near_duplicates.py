@@ -194,18 +194,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def components(df: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row.
-
-    Two documents link when they share ``percent`` of their joint shingles of
-    ``width`` words, or more; ``component_id`` is the smallest id that links
-    reach, a document's own included. No link is missed.
-
-    A null text counts as empty; empty texts link with nothing. A null id is
-    never the smallest, so it gets the id of a document it links with, or null.
-    Repeated rows and ids are kept. Other columns are ignored; an empty table
-    gives an empty result. Intermediate tables go to the shared work folder.
-    """
+def _groups(df: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """``id, text_key, n, label`` for every row; linked rows share ``label``, and ``n`` is 0 for rows that link with nothing."""
     spark, folder = df.sparkSession, run_folder(df.sparkSession, "near-duplicates")
 
     def kept(table: DataFrame, name: str) -> DataFrame:
@@ -247,14 +237,46 @@ def components(df: DataFrame, doc_id: str = "doc_id", text: str = "text", width:
     if not more.isEmpty():
         labels = kept(connected_components(nodes, links.unionByName(more)), "all-labels")
 
-    groups = (profiles.join(labels, profiles["set_key"] == labels["id"], "left").drop(labels["id"])
-              .withColumn("label", F.coalesce("label", "set_key")))
+    return (profiles.join(labels, profiles["set_key"] == labels["id"], "left").drop(labels["id"])
+              .withColumn("label", F.coalesce("label", "set_key")).select("id", "text_key", "n", "label"))
+
+
+def components(df: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row.
+
+    Two documents link when they share ``percent`` of their joint shingles of
+    ``width`` words, or more; ``component_id`` is the smallest id that links
+    reach, a document's own included. No link is missed.
+
+    A null text counts as empty; empty texts link with nothing. A null id is
+    never the smallest, so it gets the id of a document it links with, or null.
+    Repeated rows and ids are kept. Other columns are ignored; an empty table
+    gives an empty result. Intermediate tables go to the shared work folder.
+    """
+    groups = _groups(df, doc_id, text, width, percent)
     first = groups.where("n > 0").groupBy("label").agg(F.min("id").alias("component_id"))
     return groups.join(first, "label", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
+def one_per_group(df: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """``df`` with one row of each component (see ``components``), the one with the smallest id.
+
+    Ties between texts of one id go to one of them by hash. Rows equal in id and
+    text count as copies, empty ones too; other empty texts all stay. A row
+    without an id stays only where no row of its component has one.
+    """
+    groups = _groups(df, doc_id, text, width, percent)
+    first = (groups.where("n > 0").groupBy("label").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("x"))
+             .select("x.id", "x.text_key"))
+    chosen = first.unionByName(groups.where("n = 0").select("id", "text_key").distinct())
+    key = "text_key_of_groups"
+    rows = df.withColumn(key, F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    return (rows.join(chosen, rows[doc_id].eqNullSafe(chosen["id"]) & (rows[key] == chosen["text_key"]), "left_semi")
+            .dropDuplicates([doc_id, key]).drop(key))
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Components of all documents that share 85% of their four-word shingles."""
     return components(spark.read.parquet(f"{root}/documents.parquet"))

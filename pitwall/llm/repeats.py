@@ -192,13 +192,14 @@ def _compared(pieces: DataFrame, length: int) -> DataFrame:
             .mapInPandas(compare, "text_key long, first long, last long"))
 
 
-def remove_repeats(df: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(df: DataFrame, text: str = "text", length: int = 400, whole_characters: bool = False) -> DataFrame:
     """``df`` with a struct ``repeats``: ``n_bytes, n_removed, n_spans`` and the bytes ``kept``.
 
     Every byte covered by a ``length``-byte string that starts in another place
     too, in the same text or any other, is removed; matches never reach over the
     end of a text and are judged on the input as a whole. ``n_spans`` counts the
-    removed stretches.
+    removed stretches. With ``whole_characters`` a UTF-8 character that is only
+    partly covered stays, so ``kept`` is valid text.
 
     A null text counts as empty; texts shorter than ``length`` stay whole. All
     rows and columns are kept, repeated rows too; a column named ``repeats`` is
@@ -237,10 +238,15 @@ def remove_repeats(df: DataFrame, text: str = "text", length: int = 400) -> Data
             t = (t or "").encode("utf-8", "replace")
             parts, at, spans = [], 0, 0
             for r in own if own is not None else ():
-                if r["first"] > at or not spans:
-                    parts.append(t[at:r["first"]])
+                first, end = r["first"], r["last"] + length
+                while whole_characters and first < len(t) and t[first] & 0xC0 == 0x80:
+                    first += 1
+                while whole_characters and end < len(t) and t[end] & 0xC0 == 0x80:
+                    end -= 1
+                if first > at or not spans:
+                    parts.append(t[at:first])
                     spans += 1
-                at = max(at, r["last"] + length)
+                at = max(at, end)
             left = b"".join((*parts, t[at:]))
             out.append((len(t), len(t) - len(left), spans, left))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
