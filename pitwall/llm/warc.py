@@ -132,17 +132,19 @@ def write_archives(pages: DataFrame, path: str, shard_bytes: int = 64 << 20, rol
         known = ids.notna()
         return pd.Series(np.where(known, np.searchsorted(borders, ids.fillna(0).astype("int64"), side="right"), 0))
 
-    sorted_rows = (rows.join(copies, "digest", "left").withColumn("shard", shard_of("page_id"))
-                   .withColumn("is_copy", F.col("copies").isNotNull())
-                   .select("shard", "page_id", "digest", "url", "html", "first_id", "is_copy")
-                   .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "url"))
+    # Pages are moved once, by shard. Before each page with copies comes a note that names the first of them.
+    notes = rows.select("page_id", "digest").distinct().join(copies, "digest").select("page_id", "digest", "first_id")
+    sorted_rows = (rows.unionByName(notes.withColumn("is_note", F.lit(True)), allowMissingColumns=True)
+                   .withColumn("shard", shard_of("page_id")).withColumn("is_page", F.col("is_note").isNull())
+                   .select("shard", "page_id", "digest", "is_page", "url", "html", "first_id")
+                   .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "is_page", "url"))
 
     attempt = f"{path.rstrip('/')}/_temporary-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = _store(attempt)
         store.create_dir(folder)
-        mine, done, current, last, copy = uuid.uuid4().hex, [], None, None, 0
+        mine, done, current, last, copy, note = uuid.uuid4().hex, [], None, None, 0, None
 
         def close() -> None:
             current["out"].close()
@@ -150,8 +152,13 @@ def write_archives(pages: DataFrame, path: str, shard_bytes: int = 64 << 20, rol
                         | {"sha256": current["digest"].hexdigest()})
 
         for batch in batches:
-            for shard, page_id, digest, url, html, first_id, is_copy in batch.itertuples(index=False, name=None):
+            for shard, page_id, digest, is_page, url, html, first_id in batch.itertuples(index=False, name=None):
                 page_id, first_id = (None if pd.isna(x) else int(x) for x in (page_id, first_id))
+                if not is_page:
+                    note = page_id, digest, first_id
+                    continue
+                is_copy = bool(note) and note[:2] == (page_id, digest)
+                first_id = note[2] if is_copy else None
                 if current and (current["shard"] != shard or current["bytes"] >= roll_bytes):
                     close()
                     part = current["part"] + 1 if current["shard"] == shard else 0
@@ -164,7 +171,7 @@ def write_archives(pages: DataFrame, path: str, shard_bytes: int = 64 << 20, rol
                                "digest": hashlib.sha256(), "out": store.open_output_stream(f"{folder}/{name}")}
                 copy = copy + 1 if last == (page_id, digest) else 0
                 last = (page_id, digest)
-                revisit = bool(is_copy) and (page_id != first_id or copy > 0)
+                revisit = is_copy and (page_id != first_id or copy > 0)
                 member = gzip.compress(record_bytes(page_id, url, html.encode("utf-8", "replace"), digest, first_id, revisit,
                                                     copy, date), 5, mtime=0)
                 current["out"].write(member)
