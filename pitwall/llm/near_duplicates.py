@@ -8,9 +8,9 @@ must be equal in both, and documents are joined on equal blocks. Only documents
 of like size meet: sizes are banded so that a pair lies in one band or two
 neighbouring ones. Every candidate pair is then checked on its full sets.
 
-Copies count once. In a group with an equal block every document is first
-compared with one of them only; pairs are listed just between documents that
-are still not connected afterwards.
+Copies count once. Documents with an equal block are paired where short
+sketches differ in few enough bits: first only as many pairs as connect the
+group, then those pairs that are still in different components.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 from pitwall.operators.graph import connected_components
 from pitwall.session import run_folder
 
+#: Bits of the short sketch by which pairs are sifted before their sets are compared.
+SKETCH_BITS = 1024
+#: Bits of the sketch by which pairs of long texts are sifted once more.
+WIDE_SKETCH_BITS = 8192
+
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 _RANDOM = np.random.default_rng(11).integers(1, 2**63, (3, 4096), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES, _PLACES, _FACTORS = _RANDOM
@@ -110,12 +115,12 @@ def _set_key(tokens: np.ndarray) -> int:
 
 
 def _profiles(texts: DataFrame, width: int) -> DataFrame:
-    """``id, text_key, set_key, n`` for each row; rows with equal sets share ``set_key``."""
+    """``id, text_key, set_key, n, sketch`` for each row; rows with equal sets share ``set_key``."""
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [(_set_key(s), len(s)) for s in shingle_sets(list(batch["text"]), width)]
-            yield batch[["id", "text_key"]].assign(set_key=[k for k, _ in sets], n=[n for _, n in sets])
-    return texts.mapInPandas(profile, f"id {texts.schema['id'].dataType.simpleString()}, text_key long, set_key long, n long")
+            sets = [(_set_key(s), len(s), sketch(s).tobytes()) for s in shingle_sets(list(batch["text"]), width)]
+            yield pd.concat((batch[["id", "text_key"]], pd.DataFrame(sets, columns=["set_key", "n", "sketch"], index=batch.index)), axis=1)
+    return texts.mapInPandas(profile, f"id {texts.schema['id'].dataType.simpleString()}, text_key long, set_key long, n long, sketch binary")
 
 
 def _filed(texts: DataFrame, width: int, percent: int, edges: np.ndarray) -> DataFrame:
@@ -145,9 +150,9 @@ def _filed(texts: DataFrame, width: int, percent: int, edges: np.ndarray) -> Dat
 
 
 def _shared(filed: DataFrame) -> DataFrame:
-    """The rows of blocks that two or more sets have, each with the smallest ``set_key`` of its block as ``pivot``."""
+    """The rows of blocks that two or more sets have."""
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None  # the row before: block, set_key, n, pivot, whether it was given out
+        last = None  # the row before: block, set_key, n, whether it was given out
         for batch in batches:
             block, key, n = (batch[c].to_numpy() for c in ("block", "set_key", "n"))
             if last:
@@ -159,18 +164,80 @@ def _shared(filed: DataFrame) -> DataFrame:
                 continue
             first = np.ones(len(block), bool)
             first[1:] = block[1:] != block[:-1]
-            pivot = key[np.maximum.accumulate(np.where(first, np.arange(len(block)), 0))]
-            if last:
-                pivot[block == last[0]] = last[3]
             out = ~first
             out[:-1] |= ~first[1:]
-            given = bool(last and last[4])
+            given = bool(last and last[3])
             if given:
                 out[0] = False
-            last = (block[-1], key[-1], n[-1], pivot[-1], bool(out[-1]) or (given and len(block) == 1))
-            yield pd.DataFrame({"block": block[out], "set_key": key[out], "n": n[out], "pivot": pivot[out]})
+            last = (block[-1], key[-1], n[-1], bool(out[-1]) or (given and len(block) == 1))
+            yield pd.DataFrame({"block": block[out], "set_key": key[out], "n": n[out]})
     return (filed.repartition("block").sortWithinPartitions("block", "set_key")
-            .mapInPandas(keep, "block long, set_key long, n long, pivot long"))
+            .mapInPandas(keep, "block long, set_key long, n long"))
+
+
+def sketch(tokens: np.ndarray, size: int = SKETCH_BITS) -> np.ndarray:
+    """``size`` bits, each the parity of the set's hashes that fall on it, in words of 64."""
+    parity = np.bincount((_mix(tokens) >> np.uint64(64 - size.bit_length() + 1)).astype(int), minlength=size) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.uint64)
+
+
+def close_pairs(keys: np.ndarray, n: np.ndarray, labels: np.ndarray, sketches: np.ndarray, percent: int,
+                forest: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of sets with different labels that may be similar by size and sketch.
+
+    Sketches differ in no more bits than the sets do in shingles, so no similar
+    pair is left out. With ``forest`` a pair is given only if those before it
+    don't connect its labels yet, closest pairs first.
+    """
+    above: dict[int, int] = {}
+
+    def top(label: int) -> int:
+        while label in above:
+            label = above[label]
+        return label
+
+    step = max(1, (1 << 21) // max(1, sketches.size))
+    for at in range(0, len(keys), step):
+        rows = slice(at, at + step)
+        bits = np.bitwise_count(sketches[rows, None] ^ sketches[None]).sum(axis=2, dtype=np.int64)
+        both = n[rows, None] + n[None]
+        maybe = ((100 + percent) * bits <= (100 - percent) * both) & (labels[rows, None] != labels[None]) & (keys[rows, None] < keys[None])
+        maybe &= 100 * np.minimum(n[rows, None], n[None]) >= percent * np.maximum(n[rows, None], n[None])
+        i, j = np.nonzero(maybe)
+        if forest:
+            order = np.lexsort((keys[j], keys[i + at], bits[i, j]))
+            i, j = i[order], j[order]
+        for a, b in zip((i + at).tolist(), j.tolist()):
+            if forest:
+                x, y = top(labels[a]), top(labels[b])
+                if x == y:
+                    continue
+                above[x] = y
+            yield int(keys[a]), int(keys[b])
+
+
+def _close(rows: DataFrame, percent: int, forest: bool) -> DataFrame:
+    """``close_pairs`` of every block, as distinct rows ``a, b``."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def pairs(table: pd.DataFrame) -> pd.DataFrame:
+            block, key, n, label = (table[c].to_numpy() for c in ("block", "set_key", "n", "label"))
+            sketches = np.frombuffer(b"".join(table["sketch"]), np.uint64).reshape(len(table), -1)
+            cuts = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1, [len(block)]))
+            found = [p for a, b in zip(cuts, cuts[1:]) if b - a > 1
+                     for p in close_pairs(key[a:b], n[a:b], label[a:b], sketches[a:b], percent, forest)]
+            return pd.DataFrame(sorted(set(found)), columns=["a", "b"])
+
+        rest = None
+        for batch in batches:
+            batch = batch if rest is None else pd.concat((rest, batch), ignore_index=True)
+            open_ = (batch["block"] == batch["block"].iloc[-1]).to_numpy()
+            rest = batch[open_]
+            if not open_.all():
+                yield pairs(batch[~open_])
+        if rest is not None:
+            yield pairs(rest)
+    return (rows.select("block", "set_key", "n", "label", "sketch").repartition("block").sortWithinPartitions("block", "set_key")
+            .mapInPandas(find, "a long, b long").distinct())
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,10 +254,18 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return 100 * common >= percent * (len(both) - common)
         return pd.Series([check(p, q) for p, q in zip(x, y)], dtype=bool)
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_key").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+    @F.pandas_udf("long")
+    def differing_bits(x: pd.Series, y: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(side), np.uint64).reshape(len(side), -1) for side in (x, y))
+        return pd.Series(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
 
-    return (pairs.join(side("b"), "b").join(side("a"), "a").where(similar("a_tokens", "b_tokens"))
+    def side(name: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("set_key").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+    pairs = (pairs.join(side("b", "n", "wide"), "b").join(side("a", "n", "wide"), "a")
+             .where((100 + percent) * differing_bits("a_wide", "b_wide") <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
+             .select("a", "b"))
+    return (pairs.join(side("b", "tokens"), "b").join(side("a", "tokens"), "a").where(similar("a_tokens", "b_tokens"))
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
@@ -208,34 +283,31 @@ def _groups(df: DataFrame, doc_id: str, text: str, width: int, percent: int) ->
     largest = profiles.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     shared = kept(_shared(_filed(texts, width, percent, size_bands(percent, largest))), "shared")
 
-    # The sets of the documents that may have a partner, one text for each.
-    wanted = (profiles.join(shared.select("set_key").distinct(), "set_key", "left_semi")
-              .groupBy("set_key").agg(F.min("text_key").alias("text_key")).select("text_key").distinct())
+    sets = profiles.select("set_key", "text_key", "sketch").join(shared.select("set_key").distinct(), "set_key", "left_semi")
+    sets = kept(sets.groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.first("sketch").alias("sketch")), "sets")
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {_set_key(s): s.tobytes() for s in shingle_sets(list(batch["text"]), width)}
-            yield pd.DataFrame({"set_key": list(found), "tokens": list(found.values())})
-
-    sets = kept(texts.select("text_key", "text").join(wanted, "text_key", "left_semi").select("text")
-                .mapInPandas(tokens, "set_key long, tokens binary").dropDuplicates(["set_key"]), "sets")
+            found = {_set_key(s): s for s in shingle_sets(list(batch["text"]), width)}
+            yield pd.DataFrame({"set_key": list(found), "n": [len(s) for s in found.values()],
+                                "wide": [sketch(s, WIDE_SKETCH_BITS).tobytes() for s in found.values()],
+                                "tokens": [s.tobytes() for s in found.values()]})
 
     nodes = sets.select(F.col("set_key").alias("id"))
-    stars = shared.where("pivot <> set_key").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
-    links = kept(_similar(stars, sets, percent), "links")
-    labels = kept(connected_components(nodes, links), "labels")
-
-    # What the stars left apart: blocks whose sets are in different components by now.
-    rows = shared.join(labels, shared["set_key"] == labels["id"]).select("block", "set_key", "n", "pivot", "label")
-    apart = rows.groupBy("block").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("block")
-    rows = kept(rows.join(apart, "block", "left_semi"), "apart")
-    x, y = rows.alias("x"), rows.alias("y")
-    pairs = (x.join(y, F.expr(f"""x.block = y.block AND x.set_key < y.set_key AND x.label <> y.label
-                                  AND x.set_key <> x.pivot AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"""))
-             .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
-    more = kept(_similar(pairs, sets, percent), "more-links")
-    if not more.isEmpty():
-        labels = kept(connected_components(nodes, links.unionByName(more)), "all-labels")
+    links, labels = None, sets.select(F.col("set_key").alias("id"), F.col("set_key").alias("label"))
+    for name, forest in (("forest", True), ("rest", False)):
+        rows = shared.select("block", "set_key", "n").join(labels, shared["set_key"] == labels["id"]).drop("id")
+        apart = rows.groupBy("block").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("block")
+        rows = (rows.join(apart, "block", "left_semi") if links else rows).join(sets.select("set_key", "sketch"), "set_key")
+        pairs = kept(_close(rows, percent, forest), f"{name}-pairs")
+        # One text for each set in a pair.
+        wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key", "left_semi")
+        full = (texts.select("text_key", "text").join(wanted.select("text_key").distinct(), "text_key", "left_semi").select("text")
+                .mapInPandas(tokens, "set_key long, n long, wide binary, tokens binary").dropDuplicates(["set_key"]))
+        more = kept(_similar(pairs, kept(full, f"{name}-sets"), percent), f"{name}-links")
+        if not links or not more.isEmpty():
+            links = links.unionByName(more) if links else more
+            labels = kept(connected_components(nodes, links), f"{name}-labels")
 
     return (profiles.join(labels, profiles["set_key"] == labels["id"], "left").drop(labels["id"])
               .withColumn("label", F.coalesce("label", "set_key")).select("id", "text_key", "n", "label"))
