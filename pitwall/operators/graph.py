@@ -51,6 +51,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
         e = nxt
         if same:
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_iter} rounds")
     nb = _neighbours(e).groupBy("u").agg(F.min("v").alias("m"))
     return (nodes.select("id").distinct().join(nb, nodes["id"] == nb["u"], "left")
             .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label")))
@@ -102,4 +104,6 @@ def weighted_pagerank_by_groups(members: DataFrame, damping: float = 0.85, tol:
         ranks = new.drop("old")
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iter} steps")
     return ranks.select("node", "rank")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ def refuse_overlap(df: DataFrame, target: str) -> None:
     """
     t = _norm(target)
     for f in df.inputFiles():
-        src = _norm(f)
+        src = _norm(unquote(f))  # input names arrive URL-encoded
         if src == t or src.startswith(t + "/"):
             raise ValueError(f"refusing to write to {target}: it holds input file {f}")
 

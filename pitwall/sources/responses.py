@@ -42,7 +42,7 @@ def _stored_bytes(df: DataFrame) -> int:
     conf = sc._jsc.hadoopConfiguration()
     total = 0
     for f in df.inputFiles():
-        p = sc._jvm.org.apache.hadoop.fs.Path(f)
+        p = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(f))  # input names arrive URL-encoded
         total += p.getFileSystem(conf).getFileStatus(p).getLen()
     return total
 
