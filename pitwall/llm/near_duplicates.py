@@ -223,8 +223,16 @@ def _close(rows: DataFrame, percent: int, forest: bool) -> DataFrame:
             block, key, n, label = (table[c].to_numpy() for c in ("block", "set_key", "n", "label"))
             sketches = np.frombuffer(b"".join(table["sketch"]), np.uint64).reshape(len(table), -1)
             cuts = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1, [len(block)]))
-            found = [p for a, b in zip(cuts, cuts[1:]) if b - a > 1
-                     for p in close_pairs(key[a:b], n[a:b], label[a:b], sketches[a:b], percent, forest)]
+            # Similar sets share many blocks, so the same sets often meet: each company is looked at once.
+            companies = {key[a:b].tobytes(): (a, b) for a, b in zip(cuts.tolist(), cuts[1:].tolist()) if b - a > 1}
+            twos = np.array([a for a, b in companies.values() if b - a == 2], int)
+            bits = np.bitwise_count(sketches[twos] ^ sketches[twos + 1]).sum(axis=1, dtype=np.int64)
+            small, large = np.minimum(n[twos], n[twos + 1]), np.maximum(n[twos], n[twos + 1])
+            twos = twos[((100 + percent) * bits <= (100 - percent) * (small + large)) & (100 * small >= percent * large)
+                        & (label[twos] != label[twos + 1])]
+            found = list(zip(key[twos].tolist(), key[twos + 1].tolist()))
+            found += [p for a, b in companies.values() if b - a > 2
+                      for p in close_pairs(key[a:b], n[a:b], label[a:b], sketches[a:b], percent, forest)]
             return pd.DataFrame(sorted(set(found)), columns=["a", "b"])
 
         rest = None
