@@ -25,7 +25,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
     row with the same ``by`` and ``right_time`` strictly before ``left_time``.
 
     Ties on ``right_time`` go to the larger ``right_order``. Left rows without
-    such a right row get nulls. ``right_cols`` are returned as ``asof_<name>``
+    such a right row, or without a key or time, get nulls. ``right_cols`` are returned as ``asof_<name>``
     together with ``asof_time``.
     """
     right_cols = list(right_cols)
@@ -39,7 +39,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
     r = right.select(F.lit(None).cast(l.schema["__left"].dataType).alias("__left"), F.col(by).alias("__k"),
                      F.col(right_time).alias("__t"), F.lit(1).alias("__side"),
                      F.col(right_order).cast("long").alias("__o"), *right_cols)
-    timeline = l.unionByName(r).filter(F.col("__k").isNotNull() & F.col("__t").isNotNull())
+    timeline = l.unionByName(r.filter(F.col("__k").isNotNull() & F.col("__t").isNotNull()))
     timeline = timeline.withColumn("__b", F.date_trunc(bucket, F.col("__t")))
     timeline = timeline.withColumn("__p", F.when(F.col("__side") == 1, payload))
     # At equal times left rows sort first, so a right row at exactly the left

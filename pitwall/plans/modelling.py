@@ -8,6 +8,7 @@ created from queries.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,7 +19,7 @@ from pitwall.operators.checks import preview, verify_table
 from pitwall.operators.combine import combine_seasons as stack_seasons
 from pitwall.plans.feeds import ALL_FEEDS, FEEDS, FLAT_TABLE, RACES, Feed
 from pitwall.plans.flatten import flat_schema, flatten_feed, flatten_to, read_flat
-from pitwall.session import run_folder
+from pitwall.session import checkpoint_root, run_folder
 from pitwall.sources.catalog import create_table_as, query_tables, register_table
 from pitwall.sources.files import overwrite_partitions
 
@@ -44,8 +45,12 @@ def register_flat_tables(spark: SparkSession, paths: dict, database: str = RAW_D
 
 
 def register_catalog(spark: SparkSession, root: str, database: str = RAW_DB) -> DataFrame:
-    """Flatten every feed, register each dataset as a catalog table and report rows and columns."""
-    out = run_folder(spark, "flat")
+    """Flatten every feed, register each dataset as a catalog table and report rows and columns.
+
+    The flat tables of a source folder always go to the same place, so that
+    registering them again refreshes their rows and leaves the tables as they are.
+    """
+    out = f"{checkpoint_root(spark).rstrip('/')}/flat-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
     paths = flatten_all(spark, root, out)
     register_flat_tables(spark, paths, database)
     rows = []
@@ -86,12 +91,13 @@ def combine_seasons(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def build_modelled_database(spark: SparkSession, root: str, raw_db: str = RAW_DB,
-                            model_db: str = MODEL_DB) -> DataFrame:
-    """Create the modelled database: seasons combined, dimensions copied, each stored from its query."""
+def build_modelled_database(spark: SparkSession, root: str, model_db: str = MODEL_DB) -> DataFrame:
+    """Create the modelled database: seasons combined, dimensions copied, each stored from its query.
+
+    The database of the registered flat tables is neither read nor changed.
+    """
     out = run_folder(spark, "model")
     paths = flatten_all(spark, root, f"{out}/raw")
-    register_flat_tables(spark, paths, raw_db)
     by_table = {FLAT_TABLE[f.name]: f for f in ALL_FEEDS}
     report = []
     for name, path in paths.items():
@@ -99,7 +105,7 @@ def build_modelled_database(spark: SparkSession, root: str, raw_db: str = RAW_DB
         if feed.name in SEASONAL:
             df = combined_season_table(spark, feed, path)
         else:
-            df = spark.table(f"{raw_db}.{name}")
+            df = read_flat(spark, feed, path)
         create_table_as(spark, df, model_db, name, f"{out}/model/{name}")
         t = spark.table(f"{model_db}.{name}")
         report.append(t.agg(F.count(F.lit(1)).alias("row_count"),

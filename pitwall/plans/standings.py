@@ -54,9 +54,10 @@ def team_points_share(spark: SparkSession, root: str) -> DataFrame:
     """Each team's share of all driver points in a season."""
     cur = current_driver_standings(spark, root, ["team_id", "points"]).filter(F.col("team_id").isNotNull())
     per_team = cur.groupBy("season", "team_id").agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
-    total = F.sum("points").over(Window.partitionBy("season"))
-    return per_team.select("season", "team_id", "points",
-                           F.when(total != 0, F.col("points") / total).alias("share"))
+    # One row per season joined back, so that no task holds a whole season.
+    totals = per_team.groupBy(F.col("season").alias("of_season")).agg(F.sum("points").alias("total"))
+    return per_team.join(totals, F.col("season").eqNullSafe(F.col("of_season"))).select(
+        "season", "team_id", "points", F.when(F.col("total") != 0, F.col("points") / F.col("total")).alias("share"))
 
 
 def cumulative_driver_points(spark: SparkSession, root: str) -> DataFrame:
@@ -188,8 +189,8 @@ def driver_name_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def team_title_history(spark: SparkSession, root: str) -> DataFrame:
     """Seasons each team topped the team standings by points (ties all win)."""
     cur = current_team_standings(spark, root, ["points", "team_name"])
-    best = F.max("points").over(Window.partitionBy("season"))
-    cur = cur.withColumn("title", (F.col("points") == best))
+    best = cur.groupBy(F.col("season").alias("of_season")).agg(F.max("points").alias("best"))
+    cur = cur.join(best, F.col("season").eqNullSafe(F.col("of_season"))).withColumn("title", F.col("points") == F.col("best"))
     latest_name = F.max_by("team_name", "season")
     return cur.groupBy("team_id").agg(
         latest_name.alias("team_name"),
@@ -261,13 +262,15 @@ def team_standing_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_driver_standings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Merge driver standing fetches into the current standings table keyed by (season, driver)."""
-    table = KeyedTable(spark, path or run_folder(spark, "driver_standings"), ["season", "driver_id"])
+    table = KeyedTable(spark, path or run_folder(spark, "driver_standings"), ["season", "driver_id"],
+                       period=F.col("season").cast("string"))
     table.merge(driver_standing_updates(spark, root))
     return table.read().select(*UPSERT_DRIVER_COLUMNS)
 
 
 def upsert_team_standings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Merge team standing fetches into the current team standings table keyed by (season, team)."""
-    table = KeyedTable(spark, path or run_folder(spark, "team_standings"), ["season", "team_id"])
+    table = KeyedTable(spark, path or run_folder(spark, "team_standings"), ["season", "team_id"],
+                       period=F.col("season").cast("string"))
     table.merge(team_standing_updates(spark, root))
     return table.read().select(*UPSERT_TEAM_COLUMNS)

@@ -18,7 +18,7 @@ def _create_database(spark: SparkSession, database: str, next_to: str) -> None:
 def register_table(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = False) -> str:
     """Register the Parquet dataset at ``path`` as ``database.name`` with its discovered schema.
 
-    Registering the same path again changes nothing; a table that points
+    Registering the same path again leaves the table and shows files written since; a table that points
     elsewhere is re-pointed. Partitioned datasets get their partitions
     recovered so every partition is visible.
     """
@@ -27,6 +27,9 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, par
     if spark.catalog.tableExists(name, database):
         loc = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect() if r[0] == "Location"]
         if loc and loc[0][1].rstrip("/").endswith(path.rstrip("/").split(":", 1)[-1]):
+            if partitioned:
+                spark.catalog.recoverPartitions(f"{database}.{name}")
+            spark.catalog.refreshTable(f"{database}.{name}")
             return full
         spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
@@ -37,9 +40,13 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, par
 
 def query_tables(spark: SparkSession, sql: str, args=None, database: str | None = None) -> DataFrame:
     """Run ad hoc SQL over the registered tables (optionally with named parameters)."""
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    return spark.sql(sql, args=args) if args else spark.sql(sql)
+    before = spark.catalog.currentDatabase()
+    try:
+        if database:
+            spark.catalog.setCurrentDatabase(database)
+        return spark.sql(sql, args=args) if args else spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def create_table_as(spark: SparkSession, df: DataFrame, database: str, name: str, path: str) -> str:

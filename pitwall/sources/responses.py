@@ -176,7 +176,7 @@ def record_texts(df: DataFrame, feed: Feed, with_position: bool = False) -> Data
     """
     docs = valid_documents(df, feed, T.StringType())
     recs = explode_records(docs, feed, with_position=with_position)
-    return recs.withColumn("v", F.parse_json("rec"))
+    return recs.withColumn("v", F.try_parse_json("rec"))
 
 
 def feed_records(spark: SparkSession, root: str, feed: Feed, columns=None, *,

@@ -11,11 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitwall.operators.merge import KeyedTable
 from pitwall.plans.feeds import ALL_FEEDS, DRIVER_STANDINGS, RACES
@@ -32,7 +29,7 @@ _EPOCH = "1970-01-01 00:00:00"
 
 def _event_time() -> F.Column:
     """Event time for watermarks: the fetch time (stored without zone, in UTC) as a timestamp."""
-    return F.col("fetched_at").cast("timestamp")
+    return F.concat(F.col("fetched_at").cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def _run(query_builder, available_now: bool = True):
@@ -85,81 +82,42 @@ def standings_stream(spark: SparkSession, root: str, max_files_per_trigger: int
     return recs.filter(F.col("season").isNotNull() & F.col("driver_id").isNotNull())
 
 
-def stream_standings_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge driver standings, read as a stream, into the current standings table."""
-    base = run_folder(spark, "standings_stream")
-    table = KeyedTable(spark, f"{base}/standings", ["season", "driver_id"])
+def stream_standings_upsert(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Merge driver standings, read as a stream, into the current standings table.
+
+    ``base`` holds the table and the progress of the stream; give it again to go on from there.
+    """
+    base = base or run_folder(spark, "standings_stream")
+    table = KeyedTable(spark, f"{base}/standings", ["season", "driver_id"], period=F.col("season").cast("string"))
     merge_stream_into(spark, standings_stream(spark, root), table, f"{base}/_checkpoint")
     return table.read().select(*STANDINGS_COLUMNS)
 
 
-RACE_STATE = T.StructType([
-    T.StructField("race_id", T.LongType()), T.StructField("season", T.LongType()),
-    T.StructField("status", T.StringType()), T.StructField("current_lap", T.LongType()),
-    T.StructField("fetched_us", T.LongType()), T.StructField("response_id", T.LongType()),
-])
-_STATE_FIELDS = [f.name for f in RACE_STATE.fields]
-# State of one hash bucket of races: one array per field, aligned by position.
-BUCKET_STATE = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in RACE_STATE.fields])
-_LATENESS_MS = 7 * 24 * 3600 * 1000
+def race_status_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The newest record of every race in each week of fetches, given anew whenever it changes.
 
+    Newest means the later fetch, then the larger response id, then the earlier
+    place in the response. The state of a week is dropped once no more fetches
+    of that week can arrive.
+    """
+    src = stream_responses(spark, root, RACES, max_files_per_trigger)
+    recs = records_from(src, RACES, ["id", "season", "status", "current_lap"], meta=("response_id", "fetched_at"),
+                        with_position=True)
+    recs = recs.filter(F.col("id").isNotNull()).withColumn("event_time", _event_time()).withWatermark("event_time", LATENESS)
+    newest = F.max_by(F.struct("season", "status", "current_lap", "fetched_at", "response_id"),
+                      F.struct("fetched_at", "response_id", -F.col("pos")))
+    return (recs.groupBy(F.col("id").alias("race_id"), F.window("event_time", "7 days")).agg(newest.alias("newest"))
+            .select("race_id", "newest.*"))
 
-def _newest_race_states(key, batches, state):
-    """Keep the newest record of every race in a hash bucket; emit races whose record changed.
 
-    Newest means the later fetch, then the larger response id. One call handles
-    all races of a bucket with vectorised pandas, so Python runs once per bucket
-    and batch, not once per race. A race leaves the state once the watermark
-    passes its newest fetch plus the allowed lateness: any record still to come
-    for it would be dropped as too late anyway.
+def live_race_status_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Keep the newest state of every race from the race stream; return the state table.
+
+    ``base`` holds the table and the progress of the stream; give it again to go on from there.
     """
-    if state.exists:
-        kept = pd.DataFrame({f: list(v) for f, v in zip(_STATE_FIELDS, state.get)})
-    else:
-        kept = pd.DataFrame({f: pd.Series(dtype="object") for f in _STATE_FIELDS})
-    incoming = [b[_STATE_FIELDS] for b in batches]
-    changed = pd.DataFrame(columns=_STATE_FIELDS)
-    if incoming and not state.hasTimedOut:
-        new = pd.concat(incoming, ignore_index=True)
-        both = pd.concat([kept.assign(_old=True), new.assign(_old=False)], ignore_index=True)
-        both = both.sort_values(["race_id", "fetched_us", "response_id", "_old"], kind="stable")
-        best = both.drop_duplicates("race_id", keep="last")
-        changed = best[~best["_old"]][_STATE_FIELDS]
-        kept = best[_STATE_FIELDS]
-    watermark = state.getCurrentWatermarkMs()
-    if watermark and watermark > 0 and len(kept):
-        kept = kept[kept["fetched_us"] // 1000 + _LATENESS_MS >= watermark]
-    if len(kept):
-        state.update(tuple([None if pd.isna(x) else x for x in kept[f].tolist()] for f in _STATE_FIELDS))
-        state.setTimeoutTimestamp(int(kept["fetched_us"].min() // 1000 + _LATENESS_MS))
-    else:
-        state.remove()
-    if len(changed):
-        yield changed.astype({"race_id": "int64", "fetched_us": "int64", "response_id": "int64"})
-
-
-def race_status_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                       buckets: int = 64) -> DataFrame:
-    src = stream_responses(spark, root, RACES, max_files_per_trigger)
-    recs = records_from(src, RACES, ["id", "season", "status", "current_lap"], meta=("response_id", "fetched_at"))
-    recs = recs.filter(F.col("id").isNotNull()).withColumnRenamed("id", "race_id")
-    # Microseconds since the epoch of the zone-less fetch time (no session time zone involved).
-    recs = recs.withColumn("fetched_us", F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"),
-                                                          F.col("fetched_at")))
-    recs = recs.withColumn("event_time", _event_time()).withWatermark("event_time", LATENESS)
-    recs = recs.withColumn("bucket", F.pmod(F.xxhash64("race_id"), F.lit(buckets)))
-    return recs.groupBy("bucket").applyInPandasWithState(
-        _newest_race_states, RACE_STATE, BUCKET_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-
-
-def live_race_status_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the newest state of every race from the race stream; return the state table."""
-    base = run_folder(spark, "race_status")
-    table = KeyedTable(spark, f"{base}/races", ["race_id"], order=("fetched_at", "response_id"))
-    updates = race_status_stream(spark, root).withColumn(
-        "fetched_at", F.lit(_EPOCH).cast("timestamp_ntz")
-        + F.make_dt_interval(secs=(F.col("fetched_us") / F.lit(1_000_000)).cast("decimal(18,6)")))
-    merge_stream_into(spark, updates.drop("fetched_us"), table, f"{base}/_checkpoint", output_mode="update")
+    base = base or run_folder(spark, "race_status")
+    table = KeyedTable(spark, f"{base}/races", ["race_id"], buckets=8)
+    merge_stream_into(spark, race_status_stream(spark, root), table, f"{base}/_checkpoint", output_mode="update")
     return table.read().select("race_id", "season", "status", "current_lap", "fetched_at")
 
 
@@ -176,19 +134,23 @@ def response_windows_stream(spark: SparkSession, root: str, max_files_per_trigge
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("http_status") == 200, 1)).alias("ok"),
         F.count(F.when(~landable(F.col("body")), 1)).alias("bad_bodies"))
-    return agg.select("feed", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+    start = F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds("w.start").cast("decimal(18,6)"))
+    return agg.select("feed", start.alias("window_start"),
                       "responses", "ok", "bad_bodies")
 
 
-def response_rate_windows(spark: SparkSession, root: str) -> DataFrame:
+def response_rate_windows(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Responses per feed in ten-minute windows of fetch time, counted from the streams.
 
     Window counts are upserted as they change (update mode), so the table is
     complete once the input has been read; a window stops changing once the
-    watermark passes its end plus the allowed lateness.
+    watermark passes its end plus the allowed lateness. ``base`` holds the table
+    and the progress of the stream; give it again to go on from there.
     """
-    base = run_folder(spark, "response_windows")
-    table = KeyedTable(spark, f"{base}/windows", ["feed", "window_start"], order=("batch_id",))
+    base = base or run_folder(spark, "response_windows")
+    table = KeyedTable(spark, f"{base}/windows", ["feed", "window_start"], order=("batch_id",),
+                       period=F.date_format("window_start", "yyyy-MM"))
+
     def merge_batch(batch: DataFrame, batch_id: int):
         table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
     w = (response_windows_stream(spark, root).writeStream.outputMode("update")

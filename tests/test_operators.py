@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.text import distance_km, iso_instant_utc, lap_seconds, name_normal_form, ymd_date
 from pitwall.operators.asof import asof_join
 from pitwall.operators.graph import connected_components, weighted_pagerank_by_groups
-from pitwall.operators.merge import KeyedTable
+from pitwall.operators.merge import HistoryTable, KeyedTable
 
 
 def test_text_parsers(spark):
@@ -113,6 +113,46 @@ def test_keyed_merge_is_idempotent_and_order_free(spark, scratch):
     assert a.read().filter("k = 1").first().response_id == 13
 
 
+def test_keyed_merge_keeps_its_layout_and_survives_a_crash(spark, scratch, monkeypatch):
+    schema = "k long, season long, fetched_at timestamp_ntz, response_id long"
+    first = spark.createDataFrame([(i, i % 3, dt.datetime(2025, 1, 1), 1) for i in range(20)], schema)
+    later = spark.createDataFrame([(i, i % 3, dt.datetime(2025, 1, 2), 2) for i in range(0, 20, 3)], schema)
+    period = F.col("season").cast("string")
+    KeyedTable(spark, f"{scratch}/t", ["k", "season"], period=period, buckets=4).merge(first)
+    table = KeyedTable(spark, f"{scratch}/t", ["k", "season"], period=period, buckets=7)
+
+    def crash(*_):
+        raise OSError("lost")
+    with monkeypatch.context() as m:
+        m.setattr(table, "_publish", crash)
+        with pytest.raises(OSError):
+            table.merge(later)
+    assert sorted((r.k, r.response_id) for r in table.read().collect()) == [(i, 1) for i in range(20)]
+    table.merge(later)
+    table.merge(later.limit(0))
+    assert sorted((r.k, r.response_id) for r in table.read().collect()) == [(i, 1 if i % 3 else 2) for i in range(20)]
+
+
+def test_late_record_splits_a_version(spark, scratch):
+    def seen(*rows):
+        return spark.createDataFrame([(1, dt.datetime(2025, m, 1), m, 0, r, r) for m, r in rows],
+                                     "id long, fetched_at timestamp_ntz, response_id long, pos int, record_json string, v string")
+    table = HistoryTable(spark, f"{scratch}/h", "id", ["v"])
+    table.merge(seen((1, "a"), (3, "a"), (4, "b")))
+    table.merge(seen((2, "b")))
+    got = sorted((r.valid_from.month, r.valid_to and r.valid_to.month, r.v) for r in table.read().collect())
+    assert got == [(1, 2, "a"), (2, 3, "b"), (3, 4, "a"), (4, None, "b")]
+
+
+def test_asof_join_keeps_left_rows_without_key_or_time(spark):
+    day = dt.datetime(2025, 1, 2)
+    left = spark.createDataFrame([(1, 7, day), (2, None, day), (3, 7, None)], "race long, k long, t timestamp_ntz")
+    right = spark.createDataFrame([(7, dt.datetime(2025, 1, 1), 1, 5.0), (None, dt.datetime(2025, 1, 1), 2, 6.0)],
+                                  "k long, u timestamp_ntz, o long, p double")
+    got = asof_join(left, right, "k", "t", "u", "o", ["p"])
+    assert sorted((r.race, r.asof_p) for r in got.collect()) == [(1, 5.0), (2, None), (3, None)]
+
+
 def test_conform_to_serving_schema(spark):
     from pyspark.sql import types as T
     from pitwall.sources.jdbc import conform_to_schema
