@@ -5,7 +5,7 @@ halves; equal windows fall into one group wherever they stand. A run of
 neighbouring windows that occurs elsewhere as a whole is found by one hash of
 it. What is left, mostly the edges of repeated passages, is small: the texts of
 a group's different runs are put into one suffix array, in which equal windows
-are neighbours.
+are neighbours. Stretches without any window whose hash repeats are left out.
 """
 
 from __future__ import annotations
@@ -100,19 +100,23 @@ def repeated_windows(pieces: list[bytes], length: int) -> list[np.ndarray]:
     text = b"".join(pieces)
     hashes = Hashes(np.frombuffer(text, np.uint8)).windows(length)
     starts = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
-    inside = np.zeros(len(text), bool)
-    for a, b in zip(starts, starts[1:]):
-        inside[a:max(a, b - length + 1)] = True
-    if len(text) <= SUFFIX_ARRAY_BYTES:
-        order = np.array(suffix_array(text))
-        order = order[inside[order]]
-    else:
-        order = np.flatnonzero(inside)
-        order = order[np.argsort(hashes[order], kind="stable")]
-    same = hashes[order[1:]] == hashes[order[:-1]]
+    windows = np.concatenate([np.arange(a, max(a, b - length + 1)) for a, b in zip(starts, starts[1:])])
     found = np.zeros(len(text), bool)
-    found[order[1:][same]] = True
-    found[order[:-1][same]] = True
+
+    def mark(order: np.ndarray) -> None:
+        same = hashes[order[1:]] == hashes[order[:-1]]
+        found[order[1:][same]] = True
+        found[order[:-1][same]] = True
+
+    mark(windows[np.argsort(hashes[windows], kind="stable")])
+    # Hashes tell where repeats can be; only the stretch of each piece from the first to the last such window is sorted.
+    stretches = [(a + c[0], a + c[-1] + length) for a, b in zip(starts, starts[1:]) if len(c := np.flatnonzero(found[a:b]))]
+    if stretches and sum(b - a for a, b in stretches) <= SUFFIX_ARRAY_BYTES:
+        origin = np.concatenate([np.arange(a, b) for a, b in stretches])
+        whole = np.concatenate([np.arange(a, b) <= b - length for a, b in stretches])
+        order = np.array(suffix_array(b"".join(text[a:b] for a, b in stretches)))
+        found[:] = False
+        mark(origin[order[whole[order]]])
     return [found[a:max(a, b - length + 1)] for a, b in zip(starts, starts[1:])]
 
 
