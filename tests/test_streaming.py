@@ -63,3 +63,20 @@ def test_live_race_state_stream_equals_latest_state(spark, sf, scratch):
     want = {tuple(r) for r in races.latest_race_state(spark, sf)
             .select("race_id", "season", "status", "current_lap", "fetched_at").collect()}
     assert got == want
+
+
+def test_rate_windows_do_not_depend_on_the_time_zone_and_resume(spark, sf, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    want = {tuple(r) for r in jobs.response_rate_windows(spark, sf, f"{scratch}/windows").collect()}
+    assert want and {tuple(r) for r in jobs.response_rate_windows(spark, sf, f"{scratch}/windows").collect()} == want
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        assert {tuple(r) for r in jobs.response_rate_windows(spark, sf).collect()} == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert all(r[1].minute % 10 == 0 for r in want)
+
+
+def test_race_state_stream_resumes(spark, sf, scratch):
+    want = {tuple(r) for r in jobs.live_race_status_stream(spark, sf, f"{scratch}/races").collect()}
+    assert want and {tuple(r) for r in jobs.live_race_status_stream(spark, sf, f"{scratch}/races").collect()} == want
