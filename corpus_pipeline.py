@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Two sampled segmentations of every document as SentencePiece ids."""
     vocabulary = subwords.Vocabulary(subwords.default_model())
-    return docs.select("doc_id", "lang", "source", subwords.sampled_pieces(F.col("text"), F.col("doc_id"), vocabulary).alias("samples"))
+    return subwords.sampled_segmentations(docs.select("doc_id", "lang", "source", "text"), "text", "doc_id", vocabulary)
 
 
 STAGES = [

@@ -17,18 +17,25 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Longer words are cut after so many characters.
 LONGEST_WORD = 64
-#: Characters worked on together.
-BATCH_CHARACTERS = 1_000_000
+#: Characters and rows worked on together.
+BATCH_CHARACTERS, BATCH_ROWS = 150_000, 1000
 
-SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
+SEGMENTATION = T.StructType([
+    T.StructField("rank", T.IntegerType()), T.StructField("n_pieces", T.IntegerType()), T.StructField("log_probability", T.DoubleType()),
+    T.StructField("log_inclusion", T.DoubleType()), T.StructField("decodes", T.BooleanType()),
+    T.StructField("ids", T.ArrayType(T.IntegerType())),
+])
 
 _SPACE = ord("▁")
 _M1, _M2, _M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -353,27 +360,42 @@ class Sampler:
         return np.concatenate([[i] if i >= 0 else self.vocabulary.byte_ids[list(chr(-1 - i).encode())] for i in ids]).astype(np.int32)
 
 
-def sampled_pieces(text: Column, key: Column, vocabulary: Vocabulary, k: int = 2) -> Column:
-    """Up to ``k`` different segmentations of each text as an array of structs, seeded by the hash of ``key``.
-
-    A null text counts as empty and is one blank. Rows with the same key and
-    text get the same samples. A text with fewer than ``k`` segmentations gets all of them.
-    """
-    sampler = Sampler(vocabulary)
-
-    @F.pandas_udf(SAMPLES)
-    def sample(texts: pd.Series, seeds: pd.Series) -> pd.Series:
-        found = sampler.sample([t or "" for t in texts], [int(s) for s in seeds], k)
-        return pd.Series([[{"ids": ids, "log_probability": p, "log_inclusion": q} for ids, p, q in ways] for ways in found])
-    return sample(text, F.xxhash64(key))
+def sampled_segmentations(df: DataFrame, text: str, key: str, vocabulary: Vocabulary, k: int = 2) -> DataFrame:
+    """Up to ``k`` different segmentations of each row's text, one row each, with the other columns of ``df``.
 
+    ``rank`` counts a row's samples from 1, best first; ``ids`` are the pieces and
+    ``n_pieces`` their number; ``decodes`` tells whether they spell the text again. A text
+    that holds the mark for blanks (U+2581) itself decodes to a blank there.
 
-def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that an array of piece ids spells; null for null."""
-    @F.pandas_udf("string")
-    def decode(batch: pd.Series) -> pd.Series:
-        return pd.Series([None if ids is None else vocabulary.decode(ids) for ids in batch], dtype=object)
-    return decode(ids)
+    A null text counts as empty and is one blank. Samples are seeded by the hash
+    of ``key``: rows with the same key and text get the same ones. A text with
+    fewer than ``k`` segmentations gets all of them. Columns of ``df`` that are
+    named like the new ones are replaced; an empty table gives an empty result.
+    """
+    sampler, seed, clean = Sampler(vocabulary), "seed_of_samples", "text_of_samples"
+    kept = [c for c in df.columns if c not in (text, *SEGMENTATION.fieldNames())]
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, at = pc.utf8_length(batch.column(clean)).to_numpy(), 0
+            while at < len(batch):
+                # Rows up to the size that is worked on together, or one longer text.
+                n = max(1, int(np.searchsorted(np.cumsum(sizes[at:at + BATCH_ROWS]), BATCH_CHARACTERS)))
+                rows = batch.slice(at, n)
+                texts = rows.column(clean).to_pylist()
+                at += n
+                ways = [(i, rank, *way) for i, own in enumerate(sampler.sample(texts, rows.column(seed).to_pylist(), k))
+                        for rank, way in enumerate(own, 1)]
+                row, rank, ids, probability, inclusion = zip(*ways)
+                lengths = np.array([len(x) for x in ids], np.int32)
+                same = [vocabulary.decode(x) == texts[i].replace("▁", " ") for i, x in zip(row, ids)]
+                pieces = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32), np.concatenate(ids).astype(np.int32))
+                new = [pa.array(rank, pa.int32()), pa.array(lengths), pa.array(probability), pa.array(inclusion), pa.array(same), pieces]
+                old = rows.select(kept).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*old.columns, *new], [*kept, *SEGMENTATION.fieldNames()])
+
+    rows = df.select(*kept, F.coalesce(F.col(text), F.lit("")).alias(clean), F.xxhash64(key).alias(seed))
+    return rows.mapInArrow(sample, T.StructType([*df.select(*kept).schema.fields, *SEGMENTATION.fields]))
 
 
 def default_model() -> str:
@@ -382,13 +404,6 @@ def default_model() -> str:
 
 
 def encode_documents(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
-    """Two sampled segmentations of every document: one row each, with its rank and whether it decodes to the text.
-
-    A text that holds the mark for blanks (U+2581) itself decodes to a blank there.
-    """
-    vocabulary = Vocabulary(model_file or default_model())
+    """Two sampled segmentations of every document: one row each, with its rank and whether it decodes to the text."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    ways = documents.select("doc_id", "text", F.posexplode(sampled_pieces(F.col("text"), F.col("doc_id"), vocabulary)))
-    same = decoded(F.col("col.ids"), vocabulary) == F.replace(F.coalesce("text", F.lit("")), F.lit("▁"), F.lit(" "))
-    return ways.select("doc_id", (F.col("pos") + 1).alias("rank"), F.size("col.ids").alias("n_pieces"), "col.log_probability",
-                       "col.log_inclusion", same.alias("decodes"), "col.ids")
+    return sampled_segmentations(documents, "text", "doc_id", Vocabulary(model_file or default_model()))
