@@ -135,7 +135,7 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell; the blank put before every text is taken off."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
 class Lattice:
@@ -176,16 +176,23 @@ class Lattice:
         self.start, self.length, self.ids, weights = starts[order], lengths[order], ids[order], weights[order]
         self.begin = np.concatenate(([0], np.cumsum(np.bincount(self.start, minlength=len(chars)))))
         self.last = left[self.start] == self.length  # ends its word
+        # From the ends of the words backwards: what all ways from a place weigh together; nothing follows a last piece.
         total = np.ones(len(chars) + 1)
-        room = left[self.start]
-        by_room = np.argsort(room.astype(np.int16), kind="stable")
+        room = left[self.start].astype(np.int16)
+        by_room = np.argsort(room, kind="stable")
+        start, after = self.start[by_room], np.where(self.last, len(chars), self.start + self.length)[by_room]
+        first = np.flatnonzero(np.concatenate(([True], start[1:] != start[:-1])))
+        sorted_weights, places = weights[by_room], start[first]
         cuts = np.searchsorted(room[by_room], np.arange(1, int(left.max(initial=0)) + 2))
-        for a, b in zip(cuts, cuts[1:]):
-            m = by_room[a:b]
-            weights[m] *= np.where(self.last[m], 1.0, total[self.start[m] + self.length[m]])
-            first = np.flatnonzero(np.concatenate(([True], self.start[m][1:] != self.start[m][:-1])))
-            total[self.start[m][first]] = np.add.reduceat(weights[m], first)
+        firsts = np.searchsorted(first, cuts)
+        for a, b, c, d in zip(cuts, cuts[1:], firsts, firsts[1:]):
+            sorted_weights[a:b] *= total[after[a:b]]
+            total[places[c:d]] = np.add.reduceat(sorted_weights[a:b], first[c:d] - a)
+        weights[by_room] = sorted_weights
         self.probability = weights / total[self.start]
+        self.log = np.log(self.probability)
+        self.log_others = np.log(np.maximum(1 - self.probability, 1e-300))
+        self.choice = (self.begin[1:] - self.begin[:-1] > 1)[self.start]  # other pieces fit there too
         # Running sums of the probabilities at each place; the last one is above any random number.
         sums = np.cumsum(self.probability)
         self.sums = sums - np.concatenate(([0.0], sums))[self.begin[self.start]]
@@ -225,7 +232,10 @@ class Text:
 
     def number(self) -> float:
         self.draws += 1
-        return float(_uniform(np.array([self.seed]), -self.draws % 2**63)[0])
+        x = (int(self.seed) - self.draws * int(_M1)) % 2**64
+        x = (x ^ x >> 30) * int(_M2) % 2**64
+        x = (x ^ x >> 27) * int(_M3) % 2**64
+        return (((x ^ x >> 31) >> 12) + 0.5) / 2.0**52
 
     def wanted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places from which words are still to be cut, which words these are, and their seeds."""
@@ -240,13 +250,11 @@ class Text:
         kept = len(self.prefix[0])
         pieces, words = np.concatenate((self.prefix[0], pieces)), np.concatenate((self.prefix[1], words))
         self.paths.append((pieces, words))
-        p = lattice.probability[pieces]
-        logs = np.log(p)
+        logs = lattice.log[pieces]
         before = np.cumsum(logs) - logs
-        steps = np.arange(kept, len(pieces))
-        steps = steps[(lattice.begin[lattice.start[pieces[steps]] + 1] - lattice.begin[lattice.start[pieces[steps]]]) > 1]
+        steps = kept + np.flatnonzero(lattice.choice[pieces[kept:]])
         if len(steps):
-            mass = before[steps] + np.log(np.maximum(1 - p[steps], 1e-300))
+            mass = before[steps] + lattice.log_others[pieces[steps]]
             noise = -np.log(_uniform(_mix(self.seed + _times(len(self.paths), _M1)) + steps.astype(np.uint64) * _M2, 7))
             bounds = mass - np.log(np.exp(np.minimum(mass - self.bound, 700)) + noise)
             # No more than ``keep`` of these can be opened.
@@ -266,7 +274,7 @@ class Text:
         p = lattice.probability[choice]
         m = int(choice[min(np.searchsorted(np.cumsum(p), self.number() * p.sum(), side="right"), len(choice) - 1)])
         if len(choice) > 1:
-            mass = float(np.log(lattice.probability[pieces[:step]]).sum() + np.log(max(p.sum() - lattice.probability[m], 1e-300)))
+            mass = float(lattice.log[pieces[:step]].sum() + np.log(max(p.sum() - lattice.probability[m], 1e-300)))
             other = mass - np.log(np.exp(min(mass - self.bound, 700)) - np.log(self.number()))
             heapq.heappush(self.open, (-float(other), path, step, (*ruled_out, m)))
         word = int(words[step])
@@ -346,7 +354,7 @@ class Sampler:
             threshold = -text.open[0][0] if text.open else -np.inf
             ways = []
             for pieces, _ in text.paths:
-                score = float(np.log(lattice.probability[pieces]).sum())
+                score = float(lattice.log[pieces].sum())
                 gap = score - threshold
                 inclusion = gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 700)))))
                 ways.append((self._spelled(lattice.ids[pieces]), score, min(inclusion, 0.0)))
