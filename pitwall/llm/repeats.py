@@ -116,6 +116,52 @@ def repeated_windows(pieces: list[bytes], length: int) -> list[np.ndarray]:
     return [found[a:max(a, b - length + 1)] for a, b in zip(starts, starts[1:])]
 
 
+def _common(a: bytes, b: bytes) -> int:
+    """How many first bytes two strings share."""
+    same, other = 0, min(len(a), len(b)) + 1
+    while other - same > 1:
+        middle = (same + other) // 2
+        if a[same:middle] == b[same:middle]:
+            same = middle
+        else:
+            other = middle
+    return same
+
+
+def _longest_common(parts: list[bytes]) -> list[int]:
+    """For each string, how many first bytes it shares with the one of the others that is most like it."""
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    longest = [0] * len(parts)
+    for i, j in zip(order, order[1:]):
+        n = _common(parts[i], parts[j])
+        longest[i], longest[j] = max(longest[i], n), max(longest[j], n)
+    return longest
+
+
+def repeated_in_group(pieces: list[bytes], length: int) -> list[tuple[int, np.ndarray]]:
+    """``repeated_windows`` of the different runs of one group: where the windows looked at begin in each piece, and which repeat.
+
+    All windows hold the half with the smallest hash, so equal ones hold it at the
+    same place. Where every piece has it once, one byte that no text holds stands for
+    it, and what no other piece has before or after it is left out.
+    """
+    half = length // 2
+    at = int(np.argmin(Hashes(np.frombuffer(pieces[0], np.uint8)).windows(half)))
+    anchor = pieces[0][at:at + half]
+    places = [p.find(anchor) for p in pieces]
+    if any(a < 0 or p.find(anchor, a + 1) >= 0 for a, p in zip(places, pieces)):
+        return [(0, found) for found in repeated_windows(pieces, length)]
+    before = _longest_common([p[:a][::-1] for a, p in zip(places, pieces)])
+    after = _longest_common([p[a + half:] for a, p in zip(places, pieces)])
+    short = length - half + 1
+    left = [i for i in range(len(pieces)) if before[i] + 1 + after[i] >= short]
+    cut = [pieces[i][places[i] - before[i]:places[i]] + b"\xff" + pieces[i][places[i] + half:places[i] + half + after[i]] for i in left]
+    out = [(0, np.zeros(0, bool))] * len(pieces)
+    for i, found in zip(left, repeated_windows(cut, short) if left else ()):
+        out[i] = places[i] - before[i], found
+    return out
+
+
 def _runs(texts: DataFrame, length: int) -> DataFrame:
     """The runs of every text. ``whole`` is the hash of all that a run covers; ``itself`` tells whether it may repeat itself."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,23 +216,29 @@ def _judged(found: DataFrame) -> DataFrame:
 def _compared(pieces: DataFrame, length: int) -> DataFrame:
     """Ranges ``text_key, first, last`` of repeated windows among the ``piece`` texts of each group ``least``."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, own = None, {}
+        group, own, out = None, {}, []
+
+        def compare_group() -> None:
+            for (key, start), (offset, found) in zip(own.values(), repeated_in_group(list(own), length)):
+                if len(found):
+                    edges = np.flatnonzero(np.diff(np.concatenate(([0], found.astype(np.int8), [0])))) + start + offset
+                    out.extend((key, a, b - 1) for a, b in edges.reshape(-1, 2).tolist())
 
         def ranges() -> pd.DataFrame:
-            out = []
-            for (key, start), found in zip(own, repeated_windows(list(own.values()), length)):
-                edges = np.flatnonzero(np.diff(np.concatenate(([0], found.astype(np.int8), [0]))))
-                out += [(key, start + a, start + b - 1) for a, b in edges.reshape(-1, 2)]
-            return pd.DataFrame(out, columns=["text_key", "first", "last"])
+            table = pd.DataFrame(out, columns=["text_key", "first", "last"])
+            out.clear()
+            return table
 
         for batch in batches:
             for least, key, first, piece in batch[["least", "text_key", "first", "piece"]].itertuples(index=False, name=None):
                 if least != group:
                     if own:
-                        yield ranges()
+                        compare_group()
                     group, own = least, {}
-                own[key, first] = piece  # copies of a text bring the same pieces
+                own[piece] = key, first  # equal pieces are known to repeat as a whole; one stands for them
+            yield ranges()
         if own:
+            compare_group()
             yield ranges()
     return (pieces.repartition("least").sortWithinPartitions("least", "text_key", "first")
             .mapInPandas(compare, "text_key long, first long, last long"))

@@ -58,6 +58,32 @@ def test_suffix_array_matches_sorting():
             assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_grouped_windows_match_brute_force():
+    for seed in range(60):
+        rng = random.Random(seed)
+        length, letters = rng.choice((8, 11, 20)), "ab" if seed % 3 == 0 else "abcdefgh"
+
+        def text(n):
+            return "".join(rng.choices(letters, k=n))
+        shared = [text(rng.randint(length - 2, 4 * length)) for _ in range(4)] + ["a" * 3 * length]
+        docs = ["".join((text(rng.randint(0, length)), rng.choice(shared), text(rng.randint(0, 3)), rng.choice(shared))).encode() for _ in range(7)]
+        groups, wholes = collections.defaultdict(dict), collections.defaultdict(list)
+        for k, t in enumerate(docs):
+            if len(t) >= length:
+                for least, a, b, _ in zip(*repeats.runs(repeats.Hashes(np.frombuffer(t, np.uint8)), length)):
+                    groups[least][t[a:b + length]] = k, a
+                    wholes[t[a:b + length]].append([(k, i) for i in range(a, b + 1)])
+        got = {x for same in wholes.values() if len(same) > 1 for run in same for x in run}
+        for own in groups.values():
+            for (k, a), (offset, found) in zip(own.values(), repeats.repeated_in_group(list(own), length)):
+                got |= {(k, a + offset + i) for i in np.flatnonzero(found)}
+        starts = collections.defaultdict(list)
+        for k, t in enumerate(docs):
+            for i in range(len(t) - length + 1):
+                starts[t[i:i + length]].append((k, i))
+        assert got == {x for same in starts.values() if len(same) > 1 for x in same}
+
+
 def test_repeats_match_brute_force(spark):
     rng = random.Random(9)
     words = [rng.choice(["ab", "é", "cde", "日"]) + str(rng.randrange(50)) for _ in range(400)]
