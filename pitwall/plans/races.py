@@ -21,6 +21,7 @@ from pitwall.plans.current import (
     current_races, latest_circuits, latest_competitions, latest_drivers,
 )
 from pitwall.plans.feeds import CIRCUITS, COMPETITIONS, DRIVER_STANDINGS, DRIVERS, RACES
+from pitwall.sources.files import write_parquet
 from pitwall.sources.responses import explode_records, feed_records, read_responses, record_schema, valid_documents
 
 LIVE_POLL = "races?live=all"
@@ -192,6 +193,28 @@ def race_distance_consistency(spark: SparkSession, root: str, tolerance: float =
         "expected_km", "ratio")
 
 
+def race_changes_between_exports(spark: SparkSession, root: str, old: str = "2025-07-01", new: str = "2025-08-01",
+                                 out: str | None = None) -> DataFrame:
+    """Races that are new or differ between two exports; the whole new rows are written to ``out`` as a change set.
+
+    An export at a time holds each race as last fetched among the responses landed before it.
+    """
+    out = out or run_folder(spark, "race_changes")
+    landed = feed_records(spark, root, RACES, meta=("response_id", "fetched_at", "landed_at"), with_position=True)
+    landed = landed.filter(F.col("id").isNotNull() & (F.col("landed_at") < F.lit(new).cast("timestamp_ntz")))
+    order = F.struct("fetched_at", "response_id", "pos")
+    row = F.struct("response_id", *RACES.columns)
+    # Both states in one aggregation: rows that landed later have no order for the older one.
+    before = F.when(F.col("landed_at") < F.lit(old).cast("timestamp_ntz"), order)
+    states = landed.groupBy("id").agg(F.max_by(row, order).alias("new"), F.max_by(row, before).alias("old"))
+    differing = F.concat_ws(",", *[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in RACES.columns])
+    changes = states.select(
+        "new.*", F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+        F.when(F.col("old").isNotNull(), differing).alias("changed_columns")).filter("changed_columns is null or changed_columns <> ''")
+    write_parquet(changes, out)
+    return spark.read.parquet(out).select(F.col("id").alias("race_id"), "change", "changed_columns", "response_id")
+
+
 def standings_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per season: the last completed race start against the last standings fetch.
 

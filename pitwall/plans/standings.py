@@ -21,6 +21,29 @@ from pitwall.plans.feeds import DRIVER_STANDINGS, TEAM_STANDINGS
 from pitwall.sources.responses import feed_records
 
 
+def _spells(rows: DataFrame, keys: list) -> DataFrame:
+    """Unbroken runs of one driver within ``keys``, in order of ``first``; ``spell`` numbers them from 1."""
+    w = Window.partitionBy(*keys).orderBy("first")
+    changed = ~F.col("driver_id").eqNullSafe(F.lag("driver_id").over(w))
+    rows = rows.withColumn("changed", changed.cast("int")).withColumn("spell", F.sum("changed").over(w))
+    return rows.groupBy(*keys, "spell").agg(
+        F.first("driver_id").alias("driver_id"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("observations").alias("observations"), F.max_by("last_points", "last").alias("last_points"))
+
+
+def championship_lead_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Who led each season's standings over successive fetches: one row per unbroken spell at position 1."""
+    seen = feed_records(spark, root, DRIVER_STANDINGS, ["season", "driver_id", "position", "points"], with_position=True)
+    seen = seen.filter("position = 1 and season is not null and driver_id is not null").distinct()
+    at = F.struct("fetched_at", "response_id", "pos")
+    rows = seen.select("season", F.to_date("fetched_at").alias("day"), "driver_id", at.alias("first"), at.alias("last"),
+                       F.lit(1).cast("bigint").alias("observations"), F.col("points").alias("last_points"))
+    # First within each day, so that a season fetched without end doesn't lie in one task; then over the days' few spells.
+    return _spells(_spells(rows, ["season", "day"]).drop("spell"), ["season"]).select(
+        "season", "spell", "driver_id", F.col("first.fetched_at").alias("first_seen"), F.col("last.fetched_at").alias("last_seen"),
+        "observations", "last_points")
+
+
 def driver_team_moves(spark: SparkSession, root: str) -> DataFrame:
     """Every change of team by a driver between consecutive seasons they appear in."""
     cur = current_driver_standings(spark, root, ["team_id"]).filter(F.col("team_id").isNotNull())

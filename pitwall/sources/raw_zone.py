@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.sources.files import refuse_overlap
+from pitwall.sources.responses import json_object
 
 
 def landable(body) -> F.Column:
     """True when the body parses as one JSON object."""
-    return F.from_json(body, "map<string,string>").isNotNull()
+    return json_object(body, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
 def land_responses(df: DataFrame, root: str) -> DataFrame:
@@ -41,7 +43,7 @@ def land_responses(df: DataFrame, root: str) -> DataFrame:
 
 def read_landed_bodies(spark: SparkSession, root: str) -> DataFrame:
     """The landed documents as ``(feed, body)``, each exactly as it was landed."""
-    df = spark.read.text(root, wholetext=True)
+    df = spark.read.schema("value string, feed string").text(root, wholetext=True)
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     return df.select("feed", body.alias("body"))
 

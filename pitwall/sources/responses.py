@@ -129,13 +129,45 @@ def convert(c: Column, type_name: str) -> Column:
     raise ValueError(type_name)
 
 
+def json_object(body: Column, kind: T.DataType, accept=lambda doc: F.lit(True)) -> Column:
+    """``body`` parsed as ``kind`` if it is exactly one JSON object (and ``accept`` holds for it), else null.
+
+    A JSON reader stops after the first value, so text after it would go unnoticed.
+    Read as an array with one more object, a body of one object gives two elements.
+    """
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), T.ArrayType(kind), {"allowSingleQuotes": "false"})
+    # Filtering an array of one keeps the parse a single expression, worked out once.
+    return F.get(F.get(F.filter(F.array(both), lambda a: (F.size(a) == 2) & accept(F.get(a, F.lit(0)))), F.lit(0)), F.lit(0))
+
+
+def _document(feed: Feed, record_type: T.DataType, extra) -> Column:
+    """The envelope in ``body``; elements that aren't objects are null records and don't disturb the others."""
+    if not isinstance(record_type, T.StructType):
+        return json_object(F.col("body"), envelope_schema(feed, record_type, extra))
+
+    def records(array: Column) -> Column:
+        return F.transform(array, lambda r: F.when(r.startswith("{"), F.from_json(r, record_type)))
+
+    def whole(doc: Column) -> Column:
+        found = doc["response"].isNotNull()
+        return found & ~F.exists(doc["response"], lambda e: e["response"].isNull()) if feed.nested else found
+
+    direct = json_object(F.col("body"), envelope_schema(feed, record_type, extra), lambda doc: F.coalesce(whole(doc), F.lit(False)))
+    # Only where an array did not parse as records: read its elements as text first, then each on its own.
+    listed = T.StructType([T.StructField("response", T.ArrayType(T.StringType()))])
+    texts = json_object(F.col("body"), T.StructType(listed.fields + [T.StructField(name, T.StringType()) for name in extra]))
+    response = texts["response"]
+    response = F.transform(response, lambda e: F.when(e.startswith("{"), F.struct(
+        records(F.from_json(e, listed)["response"]).alias("response")))) if feed.nested else records(response)
+    return F.coalesce(direct, F.struct(response.alias("response"), *[texts[name].alias(name) for name in extra]))
+
+
 def valid_documents(df: DataFrame, feed: Feed, record_type: T.DataType, extra=(),
                     status_ok: bool = True) -> DataFrame:
     """Parse ``body`` into ``doc`` and keep valid responses only."""
     if status_ok:
         df = df.filter(F.col("http_status") == 200)
-    doc = F.from_json("body", envelope_schema(feed, record_type, extra))
-    return df.withColumn("doc", doc).drop("body").filter(F.col("doc.response").isNotNull())
+    return df.withColumn("doc", _document(feed, record_type, extra)).drop("body").filter(F.col("doc.response").isNotNull())
 
 
 def explode_records(df: DataFrame, feed: Feed, with_position: bool = False) -> DataFrame:
@@ -205,10 +237,13 @@ def feed_records(spark: SparkSession, root: str, feed: Feed, columns=None, *,
 
 def records_from(df: DataFrame, feed: Feed, columns=None, *, meta=("response_id", "fetched_at"),
                  keep_null: bool = False, with_position: bool = False,
-                 present: dict | None = None) -> DataFrame:
-    """Typed flat records of the valid responses in ``df`` (a batch or a stream of landed rows)."""
+                 present: dict | None = None, status_ok: bool = True) -> DataFrame:
+    """Typed flat records of the valid responses in ``df`` (a batch or a stream of landed rows).
+
+    ``status_ok``: look at the HTTP status; documents read from files have none.
+    """
     fields = [feed.field(c) for c in (columns or feed.columns)]
-    df = valid_documents(df, feed, record_schema([f.path for f in fields]))
+    df = valid_documents(df, feed, record_schema([f.path for f in fields]), status_ok=status_ok)
     df = explode_records(df, feed, with_position=with_position)
     if not keep_null:
         df = df.filter(F.col("rec").isNotNull())
