@@ -70,6 +70,29 @@ def test_decontamination_tolerates_changed_words_and_spares_clean_texts():
     assert [o[0] for o in seeds.overlaps("so one two three four five")] == [6]
 
 
+def test_decontamination_finds_short_passages_with_several_changed_words():
+    rng = np.random.default_rng(3)
+    for words, changed in ((12, 0), (14, 2), (15, 3), (16, 2), (20, 3), (20, 4), (30, 6)):
+        passage = [f"word{i}" for i in range(words)]
+        seeds = decontamination.Seeds([(1, " ".join(passage))])
+        for _ in range(60):
+            copy = list(passage)
+            for i in rng.choice(words, changed, replace=False):
+                copy[i] = "other"
+            assert [o[4] for o in seeds.overlaps(f"before {' '.join(copy)} after")] == [words - changed]
+    apart = " ".join(w if i % 3 else "other" for i, w in enumerate(passage))  # two in three agree
+    assert seeds.overlaps(apart) == []
+
+
+def test_best_stretch_matches_all_stretches():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        same = rng.random(rng.integers(1, 40)) < 0.75
+        most = max(int(same[a:b].sum()) for b in range(len(same) + 1) for a in range(b + 1) if same[a:b].sum() * 5 >= (b - a) * 4)
+        begin, end, matched = decontamination.best_stretch(same)
+        assert matched == most == same[begin:end].sum() and matched * 5 >= (end - begin) * 4
+
+
 def test_toxicity_separates_held_out_texts(sf, spark):
     rows = toxicity.score_documents(spark, sf).join(spark.read.parquet(f"{sf}/labels.parquet"), "doc_id").where("held_out").collect()
     bad, good = ([r["score"] for r in rows if r["toxic"] == t] for t in (1, 0))
