@@ -3,6 +3,8 @@
 A notice with at most ``k`` errors holds one of ``k + 1`` parts of its wording
 unchanged. Those parts are looked up exactly; around each hit the ``regex``
 library's bounded-error matching checks the whole notice and counts the errors.
+Where only a short name tells a license from others with the same wording, the
+errors must lie outside of it.
 """
 
 from __future__ import annotations
@@ -40,6 +42,10 @@ NOTICES = [
     ("this is free and unencumbered software released into the public domain", "unlicense", 7),
 ]
 
+#: Names that tell notices of the same wording apart, and the errors allowed in them.
+NAMES = {"released under the mit license": ("mit", 0), "licensed under the apache license": ("apache", 2),
+         "licensed under cc by nc": ("nc", 0), "licensed under cc by sa": ("sa", 0)}
+
 MATCH = "struct<label:string,first_word:long,end_word:long,errors:int>"
 SCAN = f"n_words long, phrases array<{MATCH}>, notices array<{MATCH}>, score double"
 
@@ -47,14 +53,25 @@ SCAN = f"n_words long, phrases array<{MATCH}>, notices array<{MATCH}>, score dou
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
+def _name(wording: str) -> regex.Pattern | None:
+    """The name that a notice must hold as a word, blanks beside it left out or not."""
+    if wording not in NAMES:
+        return None
+    name, errors = NAMES[wording]
+    words = wording.split()
+    at = words.index(name)
+    before, after = words[at - 1], "".join(words[at + 1:at + 2])
+    return regex.compile(f"(?<= |^)(?:{before})?(?:{name}){{e<={errors}}}(?:{after})?(?= |$)".encode())
+
+
 @cache
-def _searches() -> list[tuple[str, int, int, list[tuple[int, bytes]], regex.Pattern]]:
+def _searches() -> list[tuple[str, int, int, list[tuple[int, bytes]], regex.Pattern, regex.Pattern | None]]:
     found = []
     for wording, label, errors in NOTICES:
         text = wording.encode()
         cuts = [i * len(text) // (errors + 1) for i in range(errors + 2)]
         seeds = [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        found.append((label, errors, len(text), seeds, regex.compile(b"(?e)(?<= )(?:" + text + b"){e<=%d}(?= )" % errors)))
+        found.append((label, errors, len(text), seeds, regex.compile(b"(?e)(?<= )(?:" + text + b"){e<=%d}(?= )" % errors), _name(wording)))
     return found
 
 
@@ -72,7 +89,7 @@ def scan_text(text: str) -> tuple[int, list[tuple], list[tuple], float]:
     phrases = [(label, n := line.count(b" ", 0, at), n + phrase.count(" ") + 1, 0)
                for phrase, label in PHRASES.items() for at in _positions(line, b" " + phrase.encode() + b" ")]
     notices, score = [], 1.0 if phrases else 0.0
-    for label, errors, length, seeds, pattern in _searches():
+    for label, errors, length, seeds, pattern, name in _searches():
         # Where a notice may lie; neighbouring places are searched together, so a repeated seed costs no more.
         windows: list[list[int]] = []
         for a, b in sorted((at - offset - errors - 1, at - offset + length + errors + 1)
@@ -83,6 +100,8 @@ def scan_text(text: str) -> tuple[int, list[tuple], list[tuple], float]:
                 windows.append([max(0, a), b])
         for a, b in windows:
             for m in pattern.finditer(line, a, min(b, len(line))):
+                if name and not name.search(m[0]):
+                    continue
                 first = line.count(b" ", 0, m.start()) - 1
                 wrong = sum(m.fuzzy_counts)
                 notices.append((label, first, first + m[0].count(b" ") + 1, wrong))

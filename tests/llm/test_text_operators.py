@@ -60,6 +60,17 @@ def test_license_scan_finds_exact_and_misspelt_notices():
     assert licenses.scan_text("public domain license of the gnu herd " * 2000)[2] == []
 
 
+def test_license_scan_does_not_take_one_license_for_another():
+    def labels(text):
+        return [m[0] for m in licenses.scan_text(f"code {text} here")[2]]
+    for other in ("released under the bsd license", "released under the gpl license", "released under the isc license",
+                  "released under the permit license", "licensed under cc by nd", "licensed under the same license"):
+        assert labels(other) == []
+    assert labels("relaesed under the mit licence") == labels("released under themit license") == ["mit"]
+    assert labels("licensed under the apahce license") == ["apache"]
+    assert labels("licenced under cc by nc") == ["cc-by-nc"] and labels("licensed under cc by sa") == ["cc-by-sa"]
+
+
 def test_decontamination_tolerates_changed_words_and_spares_clean_texts():
     passage = " ".join(f"word{i}" for i in range(30))
     seeds = decontamination.Seeds([(5, passage), (6, "one two three four"), (7, ""), (None, passage)])
