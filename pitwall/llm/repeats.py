@@ -5,7 +5,7 @@ halves; equal windows fall into one group wherever they stand. A run of
 neighbouring windows that occurs elsewhere as a whole is found by one hash of
 it. What is left, mostly the edges of repeated passages, is small: the texts of
 a group's different runs are put into one suffix array, in which equal windows
-are neighbours.
+are neighbours. Groups too large for one task are counted window by window instead.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pitwall.session import run_folder
 #: Text of one group that goes into a suffix array (about 200 times its size in memory); a larger group's windows are
 #: sorted by their hashes instead.
 SUFFIX_ARRAY_BYTES = 1 << 21
+#: Text of one group that a single task compares; the windows of a larger group are counted over all tasks.
+GROUP_BYTES = 1 << 22
 
 _BYTES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -244,6 +246,22 @@ def _compared(pieces: DataFrame, length: int) -> DataFrame:
             .mapInPandas(compare, "text_key long, first long, last long"))
 
 
+def _counted(pieces: DataFrame, length: int) -> DataFrame:
+    """What ``_compared`` returns, for groups of any size: equal windows are counted by their hashes."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, start, piece in batch[["text_key", "first", "piece"]].itertuples(index=False, name=None):
+                found = Hashes(np.frombuffer(piece, np.uint8)).windows(length)
+                yield pd.DataFrame({"window": found.view(np.int64), "text_key": key, "start": start, "at": start + np.arange(len(found))})
+    windows = pieces.mapInPandas(cut, "window long, text_key long, start long, at long")
+    repeated = windows.groupBy("window").count().where("count > 1").select("window")
+    at = F.col("at")
+    return (windows.join(repeated, "window", "left_semi").groupBy("text_key", "start").agg(F.array_sort(F.collect_set("at")).alias("at"))
+            .select("text_key", F.explode(F.arrays_zip(F.array_except(at, F.transform(at, lambda i: i + 1)).alias("first"),
+                                                       F.array_except(at, F.transform(at, lambda i: i - 1)).alias("last"))).alias("range"))
+            .select("text_key", "range.first", "range.last"))
+
+
 def remove_repeats(df: DataFrame, text: str = "text", length: int = 400, whole_characters: bool = False) -> DataFrame:
     """``df`` with a struct ``repeats``: ``n_bytes, n_removed, n_spans`` and the bytes ``kept``.
 
@@ -273,12 +291,20 @@ def remove_repeats(df: DataFrame, text: str = "text", length: int = 400, whole_c
         raw = (t.encode("utf-8", "replace") for t in texts)
         return pd.Series([[t[p["first"]:p["last"] + length] for p in own] for t, own in zip(raw, places)])
 
-    places = (judged.where("compare").groupBy("text_key")
-              .agg(F.collect_set(F.struct("least", "first", "last")).alias("places")))
-    pieces = (texts.join(places, "text_key").select("text_key", "places", cut("text", "places").alias("pieces"))
-              .select("text_key", F.explode(F.arrays_zip("places", "pieces")).alias("x"))
-              .select("x.places.least", "text_key", "x.places.first", F.col("x.pieces").alias("piece")))
-    edges = kept(_compared(pieces, length), "edges")
+    def pieces(runs: DataFrame) -> DataFrame:
+        places = runs.groupBy("text_key").agg(F.collect_set(F.struct("least", "first", "last")).alias("places"))
+        return (texts.join(places, "text_key").select("text_key", "places", cut("text", "places").alias("pieces"))
+                .select("text_key", F.explode(F.arrays_zip("places", "pieces")).alias("x"))
+                .select("x.places.least", "text_key", "x.places.first", F.col("x.pieces").alias("piece")))
+
+    different = judged.where("compare")
+    large = kept(different.groupBy("least").agg(F.sum(F.col("last") - F.col("first") + length).alias("size"))
+                 .where(F.col("size") > GROUP_BYTES).select("least"), "large")
+    if large.isEmpty():
+        edges = kept(_compared(pieces(different), length), "edges")
+    else:
+        small = kept(_compared(pieces(different.join(F.broadcast(large), "least", "left_anti")), length), "edges")
+        edges = small.unionByName(kept(_counted(pieces(different.join(F.broadcast(large), "least", "left_semi")), length), "large_edges"))
 
     ranges = judged.where("repeated").select("text_key", "first", "last").unionByName(edges).distinct()
     spans = ranges.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("ranges"))

@@ -105,6 +105,29 @@ def test_repeats_match_brute_force(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_repeats_of_a_passage_in_many_surroundings_are_counted_over_all_tasks(spark, monkeypatch):
+    rng = random.Random(11)
+
+    def text(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+    passage, longer = text(300), text(450)
+    docs = [(i, text(500) + (longer if i % 10 == 0 else passage) + text(500)) for i in range(60)]
+    docs += [(100 + i, docs[i][1][350:] + text(90)) for i in range(5)]
+    df = spark.createDataFrame(docs, DOCS)
+
+    def removed():
+        return sorted((r["doc_id"], r["repeats"]["n_spans"], bytes(r["repeats"]["kept"])) for r in repeats.remove_repeats(df).collect())
+    expected, sizes, compared = removed(), [], repeats._compared
+
+    def watched(pieces, length):
+        sizes.extend(r["size"] for r in pieces.groupBy("least").agg(F.sum(F.octet_length("piece")).alias("size")).collect())
+        return compared(pieces, length)
+    monkeypatch.setattr(repeats, "_compared", watched)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 5000, raising=False)
+    assert removed() == expected and sum(n > 0 for _, n, _ in expected) == 15
+    assert max(sizes, default=0) <= 5000
+
+
 def test_neighbours_find_nine_in_ten_and_score_exactly(spark, sf):
     df = spark.read.parquet(f"{sf}/embeddings.parquet")
     rows = {r["vec_id"]: np.array(r["embedding"], float) for r in df.collect()}
