@@ -15,6 +15,8 @@ from pitwall.session import run_folder
 
 #: Documents at least this likely to be toxic are rejected.
 TOXIC_FROM = 0.5
+#: Passages of so many words are cut where they repeat.
+PASSAGE_WORDS = 51
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +31,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs more than once out of the texts; ``n_chars`` follows."""
-    left = repeats.remove_repeats(docs, whole_characters=True)
+    """Cut every passage of over 50 words, or of 400 bytes, that occurs more than once out of the texts; ``n_chars`` follows."""
+    shortest = 2 * PASSAGE_WORDS - 1  # one letter a word, and the blanks between
+    left = repeats.remove_repeats(docs, length=shortest, whole_characters=True, least_words=PASSAGE_WORDS)
     text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept").cast("string")).otherwise(F.col("text"))
     changed = left.withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -10,6 +10,7 @@ are neighbours. Groups too large for one task are counted window by window inste
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,13 @@ SUFFIX_ARRAY_BYTES = 1 << 21
 #: Text of one group that a single task compares; the windows of a larger group are counted over all tasks.
 GROUP_BYTES = 1 << 22
 
+#: Length from which a repeated string is removed, however few words it has.
+LENGTH = 400
+
+#: Words between blanks; in scripts written without blanks every character may be one.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORDS = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+
 _BYTES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -262,14 +270,15 @@ def _counted(pieces: DataFrame, length: int) -> DataFrame:
             .select("text_key", "range.first", "range.last"))
 
 
-def remove_repeats(df: DataFrame, text: str = "text", length: int = 400, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(df: DataFrame, text: str = "text", length: int = LENGTH, whole_characters: bool = False, least_words: int = 0) -> DataFrame:
     """``df`` with a struct ``repeats``: ``n_bytes, n_removed, n_spans`` and the bytes ``kept``.
 
     Every byte covered by a ``length``-byte string that starts in another place
     too, in the same text or any other, is removed; matches never reach over the
     end of a text and are judged on the input as a whole. ``n_spans`` counts the
     removed stretches. With ``whole_characters`` a UTF-8 character that is only
-    partly covered stays, so ``kept`` is valid text.
+    partly covered stays, so ``kept`` is valid text. With ``least_words`` a
+    stretch stays if it has fewer words and is shorter than ``LENGTH`` bytes.
 
     A null text counts as empty; texts shorter than ``length`` stay whole. All
     rows and columns are kept, repeated rows too; a column named ``repeats`` is
@@ -315,8 +324,16 @@ def remove_repeats(df: DataFrame, text: str = "text", length: int = 400, whole_c
         for t, own in zip(texts, ranges):
             t = (t or "").encode("utf-8", "replace")
             parts, at, spans = [], 0, 0
+            stretches: list[list[int]] = []  # first and last of repeated windows that start side by side
             for r in own if own is not None else ():
-                first, end = r["first"], r["last"] + length
+                if stretches and r["first"] <= stretches[-1][1] + 1:
+                    stretches[-1][1] = max(stretches[-1][1], r["last"])
+                else:
+                    stretches.append([r["first"], r["last"]])
+            for first, last in stretches:
+                end = last + length
+                if end - first < LENGTH and len(_WORDS.findall(t[first:end].decode("utf-8", "ignore"))) < least_words:
+                    continue
                 while whole_characters and first < len(t) and t[first] & 0xC0 == 0x80:
                     first += 1
                 while whole_characters and end < len(t) and t[end] & 0xC0 == 0x80:

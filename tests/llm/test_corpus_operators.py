@@ -8,6 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitwall.llm import near_duplicates, neighbours, repeats, warc
 from pitwall.llm.suffix_array import suffix_array
 
@@ -105,6 +106,20 @@ def test_repeats_match_brute_force(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_pipeline_cuts_repeated_passages_of_over_fifty_words(spark):
+    rng = random.Random(12)
+
+    def words(n, letters):
+        return " ".join("".join(rng.choices("abcdefghijklmnop", k=letters)) for _ in range(n))
+    tiny, short, few, unspaced = words(51, 1), words(51, 3), words(30, 5), "".join(chr(0x4e00 + rng.randrange(5000)) for _ in range(60))
+    docs = [(10 * i + k, f"{words(40, 6)}. {part} .{words(40, 6)}") for i, part in enumerate((tiny, short, few, unspaced)) for k in (0, 1)]
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, spark.createDataFrame(docs, DOCS), "").collect()}
+    for i, part in enumerate((tiny, short, few, unspaced)):
+        for k in (0, 1):
+            whole = dict(docs)[10 * i + k]
+            assert got[10 * i + k] == (whole if part is few else whole.replace(f". {part} .", ""))
+
+
 def test_repeats_of_a_passage_in_many_surroundings_are_counted_over_all_tasks(spark, monkeypatch):
     rng = random.Random(11)
 
