@@ -8,14 +8,17 @@ must be equal in both, and documents are joined on equal blocks. Only documents
 of like size meet: sizes are banded so that a pair lies in one band or two
 neighbouring ones. Every candidate pair is then checked on its full sets.
 
-Copies count once. Documents with an equal block are paired where short
-sketches differ in few enough bits: first only as many pairs as connect the
-group, then those pairs that are still in different components.
+Copies count once, and so do blocks that bring the same documents together.
+Within a block, pairs are sifted by a second sketch, as long as the documents'
+size asks for. Only as many pairs are checked as connect the group; those found
+dissimilar may leave it in pieces, which the next round tries to connect. When a
+round connects nothing more, what is near and still apart is checked in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -25,10 +28,10 @@ from pyspark.sql import functions as F
 from pitwall.operators.graph import connected_components
 from pitwall.session import run_folder
 
-#: Bits of the short sketch by which pairs are sifted before their sets are compared.
-SKETCH_BITS = 1024
-#: Bits of the sketch by which pairs of long texts are sifted once more.
-WIDE_SKETCH_BITS = 8192
+#: Bits of the sketch by which pairs are sifted before their sets are compared; longer texts may have more.
+SKETCH_BITS = 8192
+#: Sets that share a block are compared row by row up to the smaller number, and cut into parts above the larger.
+SMALL_GROUP, LARGE_GROUP = 8, 4096
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 _RANDOM = np.random.default_rng(11).integers(1, 2**63, (3, 4096), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,11 +117,11 @@ def _set_key(tokens: np.ndarray) -> int:
     return int((_mix(tokens + _FACTORS[7]).sum(dtype=np.uint64) + np.uint64(len(tokens))).view(np.int64))
 
 
-def _profiles(texts: DataFrame, width: int) -> DataFrame:
+def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``id, text_key, set_key, n, sketch`` for each row; rows with equal sets share ``set_key``."""
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [(_set_key(s), len(s), sketch(s).tobytes()) for s in shingle_sets(list(batch["text"]), width)]
+            sets = [(_set_key(s), len(s), sketch(s, percent).tobytes()) for s in shingle_sets(list(batch["text"]), width)]
             yield pd.concat((batch[["id", "text_key"]], pd.DataFrame(sets, columns=["set_key", "n", "sketch"], index=batch.index)), axis=1)
     return texts.mapInPandas(profile, f"id {texts.schema['id'].dataType.simpleString()}, text_key long, set_key long, n long, sketch binary")
 
@@ -175,105 +178,140 @@ def _shared(filed: DataFrame) -> DataFrame:
             .mapInPandas(keep, "block long, set_key long, n long"))
 
 
-def sketch(tokens: np.ndarray, size: int = SKETCH_BITS) -> np.ndarray:
-    """``size`` bits, each the parity of the set's hashes that fall on it, in words of 64."""
-    parity = np.bincount((_mix(tokens) >> np.uint64(64 - size.bit_length() + 1)).astype(int), minlength=size) & 1
-    return np.packbits(parity.astype(np.uint8)).view(np.uint64)
+def sketch(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Bits that are each the parity of the set's hashes that fall on them, in words of 64.
 
+    There are about as many bits as the square of the shingles by which similar
+    sets differ, up to ``SKETCH_BITS`` or eight for each, so few fall together.
+    """
+    differ = 2 * (100 - percent) * len(tokens) // (100 + percent) + 1
+    size = 1 << (max(256, min(differ * differ, max(SKETCH_BITS, 8 * differ))) - 1).bit_length()
+    parity = np.bincount((_mix(tokens) & np.uint64(size - 1)).astype(int), minlength=size) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.uint64)
 
-def close_pairs(keys: np.ndarray, n: np.ndarray, labels: np.ndarray, sketches: np.ndarray, percent: int,
-                forest: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of sets with different labels that may be similar by size and sketch.
 
-    Sketches differ in no more bits than the sets do in shingles, so no similar
-    pair is left out. With ``forest`` a pair is given only if those before it
-    don't connect its labels yet, closest pairs first.
+def fold(words: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of the same set with ``size`` words only."""
+    while len(words) > size:
+        words = words[:len(words) // 2] ^ words[len(words) // 2:]
+    return words
+
+
+class Company:
+    """Sets that share a block: what tells whether two of them may be similar."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, labels: np.ndarray, sketches: np.ndarray, percent: int) -> None:
+        self.keys, self.n, self.labels, self.sketches, self.percent = keys, n, labels, sketches, percent
+
+    def near(self, a, b) -> np.ndarray:
+        """Whether sets ``a`` and ``b`` may be similar by size and sketch; no similar pair is left out."""
+        bits = np.bitwise_count(self.sketches[a] ^ self.sketches[b]).sum(axis=-1, dtype=np.int64)
+        x, y = self.n[a], self.n[b]
+        return (((100 + self.percent) * bits <= (100 - self.percent) * (x + y))
+                & (100 * np.minimum(x, y) >= self.percent * np.maximum(x, y)))
+
+    def all_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All near pairs with different labels."""
+        for a in range(len(self.keys) - 1):
+            b = np.arange(a + 1, len(self.keys))
+            b = b[self.labels[b] != self.labels[a]]
+            b = b[self.near(a, b)]
+            yield np.full(len(b), a), b
+
+    def forest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Near pairs that connect all labels which near pairs connect, and few more."""
+        left, found = np.arange(len(self.keys)), []
+        while len(left):
+            if not found:
+                found, left = [left[-1]], left[:-1]
+            here = found.pop()
+            same = self.labels[left] == self.labels[here]
+            taken = same.copy()
+            taken[~same] = self.near(here, left[~same])
+            b = left[taken & ~same]
+            yield np.full(len(b), here), b
+            found += left[taken].tolist()
+            left = left[~taken]
+
+
+def close_pairs(table: pd.DataFrame, percent: int, forest: bool) -> pd.DataFrame:
+    """Pairs ``a, b`` of sets with different labels that may be similar, within groups of equal ``block``.
+
+    With ``forest`` only as many as connect what near pairs connect.
     """
-    above: dict[int, int] = {}
-
-    def top(label: int) -> int:
-        while label in above:
-            label = above[label]
-        return label
-
-    step = max(1, (1 << 21) // max(1, sketches.size))
-    for at in range(0, len(keys), step):
-        rows = slice(at, at + step)
-        bits = np.bitwise_count(sketches[rows, None] ^ sketches[None]).sum(axis=2, dtype=np.int64)
-        both = n[rows, None] + n[None]
-        maybe = ((100 + percent) * bits <= (100 - percent) * both) & (labels[rows, None] != labels[None]) & (keys[rows, None] < keys[None])
-        maybe &= 100 * np.minimum(n[rows, None], n[None]) >= percent * np.maximum(n[rows, None], n[None])
-        i, j = np.nonzero(maybe)
-        if forest:
-            order = np.lexsort((keys[j], keys[i + at], bits[i, j]))
-            i, j = i[order], j[order]
-        for a, b in zip((i + at).tolist(), j.tolist()):
-            if forest:
-                x, y = top(labels[a]), top(labels[b])
-                if x == y:
-                    continue
-                above[x] = y
-            yield int(keys[a]), int(keys[b])
+    block, key, n, label = (table[c].to_numpy() for c in ("block", "set_key", "n", "label"))
+    starts = np.flatnonzero(np.diff(block, prepend=~block[:1]))
+    sizes = np.diff(np.append(starts, len(block)))
+    words = table["sketch"].map(len).to_numpy() // 8
+    least = np.repeat(np.minimum.reduceat(words, starts), sizes)
+    pairs = [np.zeros((0, 2), np.int64)]
+    group, size = np.repeat(np.arange(len(starts)), sizes), np.repeat(sizes, sizes)
+    for width in np.unique(least):
+        rows = np.flatnonzero(least == width)
+        sketches = np.stack([fold(np.frombuffer(x, np.uint64), width) for x in table["sketch"].iloc[rows]])
+        own = Company(key[rows], n[rows], label[rows], sketches, percent)
+        small = np.flatnonzero(size[rows] <= SMALL_GROUP)
+        for step in range(1, SMALL_GROUP):
+            a, b = small[:-step], small[step:]
+            both = (group[rows[a]] == group[rows[b]]) & (own.labels[a] != own.labels[b])
+            a, b = a[both], b[both]
+            near = own.near(a, b)
+            pairs.append(np.column_stack((own.keys[a[near]], own.keys[b[near]])))
+        for first in np.flatnonzero(np.isin(rows, starts) & (size[rows] > SMALL_GROUP)):
+            part = slice(first, first + size[rows[first]])
+            company = Company(own.keys[part], own.n[part], own.labels[part], sketches[part], percent)
+            pairs += [np.column_stack((company.keys[a], company.keys[b])) for a, b in (company.forest() if forest else company.all_pairs())]
+    found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+    return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
 
 def _close(rows: DataFrame, percent: int, forest: bool) -> DataFrame:
     """``close_pairs`` of every block, as distinct rows ``a, b``."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def pairs(table: pd.DataFrame) -> pd.DataFrame:
-            block, key, n, label = (table[c].to_numpy() for c in ("block", "set_key", "n", "label"))
-            sketches = np.frombuffer(b"".join(table["sketch"]), np.uint64).reshape(len(table), -1)
-            cuts = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1, [len(block)]))
-            # Similar sets share many blocks, so the same sets often meet: each company is looked at once.
-            companies = {key[a:b].tobytes(): (a, b) for a, b in zip(cuts.tolist(), cuts[1:].tolist()) if b - a > 1}
-            twos = np.array([a for a, b in companies.values() if b - a == 2], int)
-            bits = np.bitwise_count(sketches[twos] ^ sketches[twos + 1]).sum(axis=1, dtype=np.int64)
-            small, large = np.minimum(n[twos], n[twos + 1]), np.maximum(n[twos], n[twos + 1])
-            twos = twos[((100 + percent) * bits <= (100 - percent) * (small + large)) & (100 * small >= percent * large)
-                        & (label[twos] != label[twos + 1])]
-            found = list(zip(key[twos].tolist(), key[twos + 1].tolist()))
-            found += [p for a, b in companies.values() if b - a > 2
-                      for p in close_pairs(key[a:b], n[a:b], label[a:b], sketches[a:b], percent, forest)]
-            return pd.DataFrame(sorted(set(found)), columns=["a", "b"])
-
         rest = None
         for batch in batches:
             batch = batch if rest is None else pd.concat((rest, batch), ignore_index=True)
             open_ = (batch["block"] == batch["block"].iloc[-1]).to_numpy()
             rest = batch[open_]
             if not open_.all():
-                yield pairs(batch[~open_])
+                yield close_pairs(batch[~open_], percent, forest)
         if rest is not None:
-            yield pairs(rest)
+            yield close_pairs(rest, percent, forest)
     return (rows.select("block", "set_key", "n", "label", "sketch").repartition("block").sortWithinPartitions("block", "set_key")
             .mapInPandas(find, "a long, b long").distinct())
 
 
+def _companies(shared: DataFrame) -> DataFrame:
+    """``block, set_key, n`` without the blocks that bring the same sets together as another one does.
+
+    Blocks of many sets are cut into parts, each pair of which meets by itself.
+    """
+    key = F.col("set_key")
+    blocks = shared.groupBy("block").agg(F.bit_xor(F.xxhash64(key)).alias("x"), F.bit_xor(F.xxhash64(key, F.lit(1))).alias("y"),
+                                         F.count("*").alias("size"))
+    one = blocks.groupBy("x", "y", "size").agg(F.min("block").alias("block")).select("block", F.ceil(F.col("size") / LARGE_GROUP).alias("parts"))
+    own = F.pmod(F.xxhash64(key, F.lit(2)), "parts")
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+                        lambda other: F.xxhash64("block", F.least(own, other), F.greatest(own, other)))
+    return shared.join(one, "block").select(F.explode(F.when(F.col("parts") == 1, F.array("block")).otherwise(cells)).alias("block"),
+                                            "set_key", "n")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs ``a, b`` those whose sets are similar, as edges ``src, dst``."""
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
         def check(p: bytes, q: bytes) -> bool:
-            p, q = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
-            if 100 * min(len(p), len(q)) < percent * max(len(p), len(q)):
-                return False
-            both = np.concatenate((p, q))
+            both = np.concatenate((np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)))
             both.sort(kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             return 100 * common >= percent * (len(both) - common)
         return pd.Series([check(p, q) for p, q in zip(x, y)], dtype=bool)
 
-    @F.pandas_udf("long")
-    def differing_bits(x: pd.Series, y: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(side), np.uint64).reshape(len(side), -1) for side in (x, y))
-        return pd.Series(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set_key").alias(name), F.col("tokens").alias(f"{name}_tokens"))
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("set_key").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
-
-    pairs = (pairs.join(side("b", "n", "wide"), "b").join(side("a", "n", "wide"), "a")
-             .where((100 + percent) * differing_bits("a_wide", "b_wide") <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
-             .select("a", "b"))
-    return (pairs.join(side("b", "tokens"), "b").join(side("a", "tokens"), "a").where(similar("a_tokens", "b_tokens"))
+    return (pairs.join(side("b"), "b").join(side("a"), "a").where(similar("a_tokens", "b_tokens"))
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
@@ -287,37 +325,41 @@ def _groups(df: DataFrame, doc_id: str, text: str, width: int, percent: int) ->
 
     clean = F.coalesce(F.col(text), F.lit(""))
     texts = df.select(F.col(doc_id).alias("id"), F.xxhash64(clean).alias("text_key"), clean.alias("text"))
-    profiles = kept(_profiles(texts, width), "profiles")
+    profiles = kept(_profiles(texts, width, percent), "profiles")
     largest = profiles.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     shared = kept(_shared(_filed(texts, width, percent, size_bands(percent, largest))), "shared")
+    rows = kept(_companies(shared), "companies")
 
-    sets = profiles.select("set_key", "text_key", "sketch").join(shared.select("set_key").distinct(), "set_key", "left_semi")
+    sets = profiles.select("set_key", "text_key", "sketch").join(rows.select("set_key").distinct(), "set_key", "left_semi")
     sets = kept(sets.groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.first("sketch").alias("sketch")), "sets")
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = {_set_key(s): s for s in shingle_sets(list(batch["text"]), width)}
-            yield pd.DataFrame({"set_key": list(found), "n": [len(s) for s in found.values()],
-                                "wide": [sketch(s, WIDE_SKETCH_BITS).tobytes() for s in found.values()],
-                                "tokens": [s.tobytes() for s in found.values()]})
-
-    nodes = sets.select(F.col("set_key").alias("id"))
-    links, labels = None, sets.select(F.col("set_key").alias("id"), F.col("set_key").alias("label"))
-    for name, forest in (("forest", True), ("rest", False)):
-        rows = shared.select("block", "set_key", "n").join(labels, shared["set_key"] == labels["id"]).drop("id")
+            yield pd.DataFrame({"set_key": list(found), "tokens": [s.tobytes() for s in found.values()]})
+
+    # Forests first, as long as they connect anything new. What is near and still apart then is looked at pair by pair.
+    links, labels = None, sets.select("set_key", F.col("set_key").alias("label"))
+    for step in count():
+        forest = step == 0 or merged
+        rows = kept(rows.select("block", "set_key", "n").join(labels, "set_key"), f"rows-{step}")
         apart = rows.groupBy("block").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("block")
-        rows = (rows.join(apart, "block", "left_semi") if links else rows).join(sets.select("set_key", "sketch"), "set_key")
-        pairs = kept(_close(rows, percent, forest), f"{name}-pairs")
+        pairs = _close(rows.join(apart, "block", "left_semi").join(sets.select("set_key", "sketch"), "set_key"), percent, forest)
+        pairs = kept(pairs, f"pairs-{step}")
         # One text for each set in a pair.
         wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key", "left_semi")
         full = (texts.select("text_key", "text").join(wanted.select("text_key").distinct(), "text_key", "left_semi").select("text")
-                .mapInPandas(tokens, "set_key long, n long, wide binary, tokens binary").dropDuplicates(["set_key"]))
-        more = kept(_similar(pairs, kept(full, f"{name}-sets"), percent), f"{name}-links")
-        if not links or not more.isEmpty():
+                .mapInPandas(tokens, "set_key long, tokens binary").dropDuplicates(["set_key"]))
+        more = kept(_similar(pairs, full, percent), f"links-{step}")
+        merged = not more.isEmpty()
+        if merged or not links:
             links = links.unionByName(more) if links else more
-            labels = kept(connected_components(nodes, links), f"{name}-labels")
+            nodes = sets.select(F.col("set_key").alias("id"))
+            labels = kept(connected_components(nodes, links).withColumnRenamed("id", "set_key"), f"labels-{step}")
+        if not forest:
+            break
 
-    return (profiles.join(labels, profiles["set_key"] == labels["id"], "left").drop(labels["id"])
+    return (profiles.join(labels, "set_key", "left")
               .withColumn("label", F.coalesce("label", "set_key")).select("id", "text_key", "n", "label"))
 
 
