@@ -20,7 +20,7 @@ from pitwall.operators.combine import combine_seasons as stack_seasons
 from pitwall.plans.feeds import ALL_FEEDS, FEEDS, FLAT_TABLE, RACES, Feed
 from pitwall.plans.flatten import flat_schema, flatten_feed, flatten_to, read_flat
 from pitwall.session import checkpoint_root, run_folder
-from pitwall.sources.catalog import create_table_as, query_tables, register_table
+from pitwall.sources.catalog import create_table_as, is_registered, query_tables, register_table
 from pitwall.sources.files import overwrite_partitions
 
 RAW_DB = "feeds_raw"
@@ -44,13 +44,18 @@ def register_flat_tables(spark: SparkSession, paths: dict, database: str = RAW_D
         register_table(spark, database, name, path, partitioned=bool(by_table[name].partition_by))
 
 
+def flat_folder(spark: SparkSession, root: str) -> str:
+    """Where the registered flat tables of a source folder lie."""
+    return f"{checkpoint_root(spark).rstrip('/')}/flat-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def register_catalog(spark: SparkSession, root: str, database: str = RAW_DB) -> DataFrame:
     """Flatten every feed, register each dataset as a catalog table and report rows and columns.
 
     The flat tables of a source folder always go to the same place, so that
     registering them again refreshes their rows and leaves the tables as they are.
     """
-    out = f"{checkpoint_root(spark).rstrip('/')}/flat-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+    out = flat_folder(spark, root)
     paths = flatten_all(spark, root, out)
     register_flat_tables(spark, paths, database)
     rows = []
@@ -123,12 +128,16 @@ LEFT JOIN (SELECT season, count(*) AS team_standings FROM team_rankings GROUP BY
 """
 
 
-def adhoc_catalog_sql(spark: SparkSession, root: str, sql: str = ADHOC_EXAMPLE_SQL,
-                      database: str = RAW_DB) -> DataFrame:
-    """Register the seasonal flat tables and run the given SQL over them."""
-    out = run_folder(spark, "adhoc")
-    paths = flatten_all(spark, root, out, [FEEDS[n] for n in SEASONAL])
-    register_flat_tables(spark, paths, database)
+def adhoc_catalog_sql(spark: SparkSession, root: str, sql: str = ADHOC_EXAMPLE_SQL, database: str | None = None) -> DataFrame:
+    """Run the given SQL over the registered tables of ``database``.
+
+    Without a database the raw catalog is asked. Its tables stay as they are if they
+    hold the responses under ``root``; seasonal tables that it lacks are built first.
+    """
+    if database is None:
+        database, out = RAW_DB, flat_folder(spark, root)
+        absent = [FEEDS[n] for n in SEASONAL if not is_registered(spark, database, FLAT_TABLE[n], f"{out}/{FLAT_TABLE[n]}")]
+        register_flat_tables(spark, flatten_all(spark, root, out, absent), database)
     return query_tables(spark, sql, database=database)
 
 

@@ -28,7 +28,7 @@ def rebuild_from_raw_zone(spark: SparkSession, root: str, out: str | None = None
     zone = f"{out}/raw"
     land_raw_responses(spark, root, zone)
     documents = read_landed_bodies(spark, zone)
-    has_array = json_object(F.col("body"), T.StructType([T.StructField("response", T.StringType())]))["response"].startswith("[")
+    has_array = json_object(F.col("body"), T.StructType([T.StructField("response", T.ArrayType(T.StringType()))]))["response"].isNotNull()
     report = None
     for feed in ALL_FEEDS:
         name, own = FLAT_NAMES[feed.name], documents.filter(F.col("feed") == feed.name)

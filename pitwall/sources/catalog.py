@@ -15,6 +15,14 @@ def _create_database(spark: SparkSession, database: str, next_to: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)} LOCATION '{parent}/{database}.db'")
 
 
+def is_registered(spark: SparkSession, database: str, name: str, path: str) -> bool:
+    """Whether ``database.name`` is a table over the dataset at ``path``."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return False
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_q(database)}.{_q(name)}").where("col_name = 'Location'").first()
+    return bool(described) and described["data_type"].rstrip("/").endswith(path.rstrip("/").split(":", 1)[-1])
+
+
 def register_table(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = False) -> str:
     """Register the Parquet dataset at ``path`` as ``database.name`` with its discovered schema.
 
@@ -24,13 +32,12 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, par
     """
     _create_database(spark, database, path)
     full = f"{_q(database)}.{_q(name)}"
-    if spark.catalog.tableExists(name, database):
-        loc = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect() if r[0] == "Location"]
-        if loc and loc[0][1].rstrip("/").endswith(path.rstrip("/").split(":", 1)[-1]):
-            if partitioned:
-                spark.catalog.recoverPartitions(f"{database}.{name}")
-            spark.catalog.refreshTable(f"{database}.{name}")
-            return full
+    if is_registered(spark, database, name, path):
+        if partitioned:
+            spark.catalog.recoverPartitions(f"{database}.{name}")
+        spark.catalog.refreshTable(f"{database}.{name}")
+        return full
+    if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
     if partitioned:

@@ -12,8 +12,8 @@ materialised), and makes absent or null parents give typed nulls.
 
 A response is *valid* when its status is 200 and its body parses as a JSON
 object whose ``response`` is an array. Redelivered copies share a
-``response_id`` and are identical in every column, so ``distinct()`` over any
-column set that includes ``response_id`` keeps each response once.
+``response_id`` and are identical in every column; ``each_response_once`` leaves
+them out without moving the bodies.
 """
 
 from __future__ import annotations
@@ -65,21 +65,43 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(want) if want > splits else df
 
 
+#: Copies of repeated responses that are told apart by a list sent to all tasks; more are removed by a shuffle.
+LISTED_COPIES = 1 << 19
+
+
+def each_response_once(df: DataFrame, path: str) -> DataFrame:
+    """The rows of ``df``, which reads the table at ``path``, without copies of a ``response_id``.
+
+    Only ids and row positions are gathered to find the copies, so the bodies stay
+    where they are. Where a table holds more copies than can be listed, whole rows are
+    compared instead.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    ids = df.sparkSession.read.parquet(path).select("response_id", place.alias("place"))
+    repeated = ids.groupBy("response_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    if (repeated.agg(F.sum("n")).first()[0] or 0) > LISTED_COPIES:
+        return df.distinct()
+    at = df.select("*", place.alias("_place"))
+    same = (at["response_id"] == repeated["response_id"]) & (at["_place"] != repeated["first"])
+    return at.join(F.broadcast(repeated), same, "left_anti").drop("_place")
+
+
 def read_responses(spark: SparkSession, root: str, feed: Feed, columns=RAW_COLUMNS,
-                   spread_out: bool = False) -> DataFrame:
+                   spread_out: bool = False, once: bool = False) -> DataFrame:
     """The landed responses of one feed, with only the named columns read.
 
-    ``spread_out``: spread a table stored in few splits before a CPU-heavy
-    parse (skip it when a shuffle such as a dedupe follows anyway).
+    ``spread_out``: spread a table stored in few splits before a CPU-heavy parse.
+    ``once``: leave out copies of a response.
     """
-    df = spark.read.parquet(table_path(root, feed)).select(*columns)
+    df = spark.read.parquet(table_path(root, feed))
+    df = each_response_once(df, table_path(root, feed)).select(*columns) if once else df.select(*columns)
     return spread(df) if spread_out else df
 
 
 def read_all_responses(spark: SparkSession, root: str, columns=RAW_COLUMNS,
-                       feeds=ALL_FEEDS, spread_out: bool = False) -> DataFrame:
+                       feeds=ALL_FEEDS, spread_out: bool = False, once: bool = False) -> DataFrame:
     """All feeds stacked, with a leading ``feed`` column (table name without ``_responses``)."""
-    parts = [read_responses(spark, root, f, columns, spread_out).select(F.lit(f.name).alias("feed"), *columns)
+    parts = [read_responses(spark, root, f, columns, spread_out, once).select(F.lit(f.name).alias("feed"), *columns)
              for f in feeds]
     return reduce(DataFrame.unionByName, parts)
 
@@ -129,23 +151,39 @@ def convert(c: Column, type_name: str) -> Column:
     raise ValueError(type_name)
 
 
+#: Key of an object put after a body to see whether the body ends where it should.
+_END = "end of body"
+
+
 def json_object(body: Column, kind: T.DataType, accept=lambda doc: F.lit(True)) -> Column:
     """``body`` parsed as ``kind`` if it is exactly one JSON object (and ``accept`` holds for it), else null.
 
     A JSON reader stops after the first value, so text after it would go unnoticed.
-    Read as an array with one more object, a body of one object gives two elements.
+    The body is read as an array with a closing object. Only a body of one object
+    gives two elements of which the second is that object; one that closes the
+    array itself, or holds the object's key, is refused.
     """
-    both = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), T.ArrayType(kind), {"allowSingleQuotes": "false"})
-    # Filtering an array of one keeps the parse a single expression, worked out once.
-    return F.get(F.get(F.filter(F.array(both), lambda a: (F.size(a) == 2) & accept(F.get(a, F.lit(0)))), F.lit(0)), F.lit(0))
+    struct = isinstance(kind, T.StructType)
+    marked = T.StructType([*kind.fields, T.StructField(_END, T.StringType())]) if struct else kind
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":"1"}}]')), T.ArrayType(marked),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    def whole(a: Column) -> Column:
+        return (F.size(a) == 2) & F.get(a, F.lit(1))[_END].isNotNull() & ~body.contains(_END) & accept(F.get(a, F.lit(0)))
+
+    def unmarked(a: Column) -> Column:
+        doc = F.get(a, F.lit(0))
+        return F.struct(*[doc[f.name].alias(f.name) for f in kind.fields]) if struct else doc
+
+    # Working on an array of one keeps the parse a single expression, worked out once.
+    return F.get(F.transform(F.filter(F.array(both), whole), unmarked), F.lit(0))
 
 
 def _document(feed: Feed, record_type: T.DataType, extra) -> Column:
     """The envelope in ``body``; elements that aren't objects are null records and don't disturb the others."""
-    if not isinstance(record_type, T.StructType):
-        return json_object(F.col("body"), envelope_schema(feed, record_type, extra))
-
     def records(array: Column) -> Column:
+        if not isinstance(record_type, T.StructType):
+            return array
         return F.transform(array, lambda r: F.when(r.startswith("{"), F.from_json(r, record_type)))
 
     def whole(doc: Column) -> Column:
@@ -220,17 +258,14 @@ def feed_records(spark: SparkSession, root: str, feed: Feed, columns=None, *,
     ``columns``: flat column names (default: all, in feed order).
     ``meta``: landed-row columns carried along (e.g. ``response_id``, ``fetched_at``).
     ``once``: count each ``response_id`` once (needed when rows are counted;
-    latest-per-key and distinct counts do not need it, which saves a shuffle).
+    latest-per-key and distinct counts do not need it, which saves a pass over the ids).
     ``keep_null``: keep null elements as all-null rows (flatten semantics).
     ``present``: extra ``{name: path}`` booleans, true when the object at
     ``path`` (a parent of requested leaves) is present and not null.
     """
     fields = [feed.field(c) for c in (columns or feed.columns)]
-    # Dedupe must key on response_id: different responses may carry identical bodies.
-    needed = list(dict.fromkeys(list(meta) + (["response_id"] if once else []) + ["http_status", "body"]))
-    df = read_responses(spark, root, feed, needed, spread_out=not once)
-    if once:
-        df = df.distinct()
+    needed = list(dict.fromkeys([*meta, "http_status", "body"]))
+    df = read_responses(spark, root, feed, needed, spread_out=True, once=once)
     return records_from(df, feed, [f.name for f in fields], meta=meta, keep_null=keep_null,
                         with_position=with_position, present=present)
 

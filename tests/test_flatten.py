@@ -48,10 +48,19 @@ def test_overwrite_replaces_earlier_output(spark, sf, scratch):
     assert again.count() == flatten.flatten_feed(spark, sf, flatten.TEAMS).count()
 
 
-def test_flatten_plan_has_no_python_and_one_shuffle(spark, sf):
-    plan = flatten.flatten_feed(spark, sf, flatten.RACES)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan
-    assert plan.count("Exchange") <= 1
+def _shuffled(node) -> list:
+    """Columns of every shuffle below a physical plan node."""
+    own = [node.output().mkString(" ")] if node.nodeName() == "Exchange" else []
+    return own + [c for i in range(node.children().size()) for c in _shuffled(node.children().apply(i))]
+
+
+def test_flatten_plan_has_no_python_and_shuffles_no_bodies(spark, sf, scratch):
+    path = f"{scratch}/race_responses.parquet"
+    spark.read.parquet(f"{sf}/race_responses.parquet").repartition(8).write.parquet(path)  # enough files to parse in parallel as they are
+    plan = flatten.flatten_feed(spark, scratch, flatten.RACES)._jdf.queryExecution().executedPlan()
+    assert "Python" not in plan.toString()
+    shuffled = _shuffled(plan.initialPlan())
+    assert shuffled and not any("body" in columns for columns in shuffled)
 
 
 def test_quoted_and_text_numbers(spark):
