@@ -3,7 +3,7 @@
 A table rotates every unit vector (random signs and fast Hadamard transforms,
 three rounds) and files it under the nearest signed axis. A query looks into
 its nearest axes in each of several tables, and every vector found there is
-scored exactly.
+scored exactly. Queries that find too few vectors there are compared with all.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import run_folder
+
 #: Rows of either side compared in one task; a fuller bucket is split into blocks of about this size.
 BLOCK_ROWS = 20_000
 
@@ -88,7 +90,8 @@ def nearest(df: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id",
 
     ``score`` is the cosine in double precision. Ranks start at 1; equal scores
     are ranked by smaller id. More ``tables`` and ``probes`` find more of the true
-    neighbours and compare more vectors.
+    neighbours and compare more vectors. A query has fewer than ``k`` rows only where
+    there are fewer other vectors.
 
     Null, empty and zero vectors, vectors with a null or non-finite component and
     rows without an id take no part. An id that occurs more than once counts
@@ -104,23 +107,35 @@ def nearest(df: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id",
     points = _buckets(rows.select("id", "vector"), tables, 1)
     queries = _buckets(rows.where("is_query").select("id", "vector"), tables, probes)
 
-    # Blocks per bucket; one row for each table and axis, so the sizes are broadcast.
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
-
-    sizes = F.broadcast(blocks(points, "point_blocks").join(blocks(queries, "query_blocks"), bucket))
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (side.join(sizes, bucket).withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other).cast("long") - 1)))
-                .select(*bucket, "point_blocks", "query_blocks", "id", "vector"))
-
-    key = [*bucket, "point_blocks", "query_blocks"]
-    found = (dealt(queries, "query_blocks", "point_blocks").groupBy(*key)
-             .cogroup(dealt(points, "point_blocks", "query_blocks").groupBy(*key))
-             .applyInPandas(lambda q, p: best_in_block(q, p, k), "query_id long, vec_id long, score double"))
+    def compared(queries: DataFrame, points: DataFrame) -> DataFrame:
+        """The best of each bucket, compared in blocks."""
+        def blocks(side: DataFrame, name: str) -> DataFrame:
+            return side.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+
+        # One row for each table and axis, so the sizes are broadcast.
+        sizes = F.broadcast(blocks(points, "point_blocks").join(blocks(queries, "query_blocks"), bucket))
+
+        def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+            return (side.join(sizes, bucket).withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
+                    .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other).cast("long") - 1)))
+                    .select(*bucket, "point_blocks", "query_blocks", "id", "vector"))
+
+        key = [*bucket, "point_blocks", "query_blocks"]
+        return (dealt(queries, "query_blocks", "point_blocks").groupBy(*key)
+                .cogroup(dealt(points, "point_blocks", "query_blocks").groupBy(*key))
+                .applyInPandas(lambda q, p: best_in_block(q, p, k), "query_id long, vec_id long, score double").distinct())
+
+    spark, folder = df.sparkSession, run_folder(df.sparkSession, "neighbours")
+    compared(queries, points).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    enough = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
+    few = rows.where("is_query").join(enough, "id", "left_anti").select("id", "vector")
+    if not few.isEmpty():
+        one = [F.size("vector").alias("dim"), F.lit(-1).alias("hash_table"), F.lit(0).alias("bucket"),
+               F.col("id").alias("id"), F.col("vector").alias("vector")]
+        found = found.unionByName(compared(few.select(*one), rows.select(*one))).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

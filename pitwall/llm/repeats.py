@@ -352,7 +352,11 @@ def remove_repeats(df: DataFrame, text: str = "text", length: int = LENGTH, whol
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    """What is left of every document without the strings of 400 bytes that occur more than once.
+
+    ``kept_sha256`` is that of the bytes left; in ``text``, halves of characters are replaced.
+    """
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return remove_repeats(documents).select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
-                                            F.sha2("repeats.kept", 256).alias("kept_sha256"))
+                                            F.sha2("repeats.kept", 256).alias("kept_sha256"),
+                                            F.make_valid_utf8(F.col("repeats.kept").cast("string")).alias("text"))

@@ -249,8 +249,13 @@ def _fit_words(words: list[list[str]], toxic: np.ndarray) -> Model:
 
 
 def fit(texts: list[str], toxic: np.ndarray, folds: int = 3) -> Model:
-    """Train on labelled texts; the calibration uses texts that the words' scores were not learned from."""
+    """Train on labelled texts; the calibration uses texts that the words' scores were not learned from.
+
+    Without a toxic example nothing is known to be toxic, and every score is next to 0.
+    """
     toxic = np.asarray(toxic, int)
+    if not toxic.any():
+        return Model(np.zeros(1 << 18, np.float32), _FLOOR, np.append(np.zeros(TOP_WORDS), -30.0))
     words = [_distinct_words(t) for t in texts]
     fold = np.arange(len(texts)) % folds
     tops = np.full((len(texts), TOP_WORDS), _FLOOR)

@@ -198,15 +198,17 @@ def write_archives(pages: DataFrame, path: str, shard_bytes: int = 64 << 20, rol
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives in ``path``, digests checked.
+    """One row per record of the archives that the manifest in ``path`` lists, digests checked.
+
+    Archives of earlier runs that are still in the folder aren't listed and don't count.
 
     ``payload_bytes`` and ``payload_digest`` are those of the full payload, for
     revisits too; ``refers_to`` is the id of the page that a revisit refers to.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name in batch["path"]:
-                store, file = _store(name)
+            for name in batch["name"]:
+                store, file = _store(f"{path.rstrip('/')}/{name}")
                 rows = []
                 with store.open_input_stream(file, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
                     for head, block in read_records(stream):
@@ -221,11 +223,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]).astype(
                     {"page_id": "Int64", "refers_to": "Int64"})
 
-    with_files = [f for f in _store(path)[0].get_file_info(fs.FileSelector(_store(path)[1])) if f.path.endswith(".warc.gz")]
-    if not with_files:
-        return spark.createDataFrame([], RECORD)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).select("path")
-    return files.repartition(len(with_files)).mapInPandas(read, RECORD)
+    listed = spark.read.schema("name string").json(f"{path.rstrip('/')}/manifest.json", multiLine=True)
+    return listed.repartition(max(1, listed.count())).mapInPandas(read, RECORD)
 
 
 def archive_pages(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
