@@ -12,7 +12,8 @@ def _plan(df):
 def test_flatten_scan_is_narrow_and_filtered(spark, sf):
     plan = flatten.flatten_feed(spark, sf, RACES)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(http_status), EqualTo(http_status,200)]" in plan or "EqualTo(http_status,200)" in plan
-    assert "ReadSchema: struct<response_id:bigint,http_status:int,body:string>" in plan
+    # Besides the three columns, Spark adds each row's position, which tells copies of a response apart.
+    assert "ReadSchema: struct<response_id:bigint,http_status:int,body:string,_tmp_metadata_row_index:bigint>" in plan
     assert "Python" not in plan
 
 
