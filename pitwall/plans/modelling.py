@@ -14,14 +14,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pitwall.operators.checks import preview, verify_table
+from pitwall.operators.checks import column_profiles, merge_profiles, preview, verify_table
 from pitwall.operators.combine import combine_seasons as stack_seasons
 from pitwall.plans.feeds import ALL_FEEDS, FEEDS, FLAT_TABLE, RACES, Feed
 from pitwall.plans.flatten import flat_schema, flatten_feed, flatten_to, read_flat
 from pitwall.session import checkpoint_root, run_folder
 from pitwall.sources.catalog import create_table_as, is_registered, query_tables, register_table
-from pitwall.sources.files import overwrite_partitions
+from pitwall.sources.files import overwrite_partitions, read_parquet
 
 RAW_DB = "feeds_raw"
 MODEL_DB = "feeds_model"
@@ -178,3 +179,33 @@ def reload_season_partition(spark: SparkSession, root: str, season: int = 2025,
     overwrite_partitions(fresh, path, ["season"])
     table = read_flat(spark, RACES, path)
     return table.groupBy("season").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+#: A stored profile of one column in one season.
+PROFILE_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in [
+    ("season", T.LongType()), ("column_name", T.StringType()), ("row_count", T.LongType()), ("nulls", T.LongType()),
+    ("distinct_values", T.BinaryType())]])
+
+
+def profile_seasons(races: DataFrame, path: str) -> None:
+    """Store the column profiles of the seasons in ``races`` at ``path``; profiles of other seasons stay."""
+    overwrite_partitions(column_profiles(races, "season"), path, ["season"])
+
+
+def profile_races_by_season(spark: SparkSession, root: str, season: int = 2025, out: str | None = None) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the races table, by season and in total.
+
+    All seasons are profiled once. After ``season`` is reloaded only its rows are read again;
+    totals are merged from the stored profiles. Distinct counts are estimates. A table without
+    rows has no profile.
+    """
+    out = out or run_folder(spark, "profiled_races")
+    races = flatten_to(spark, root, RACES, f"{out}/races")
+    profile_seasons(races, f"{out}/profiles")
+    reload_season_partition(spark, root, season, f"{out}/races")
+    profile_seasons(read_flat(spark, RACES, f"{out}/races").filter(F.col("season") == season), f"{out}/profiles")
+    stored = read_parquet(spark, f"{out}/profiles", PROFILE_SCHEMA)
+    total = merge_profiles(stored).withColumn("season", F.lit(None).cast("bigint"))
+    lines = stored.withColumn("all_seasons", F.lit(False)).unionByName(total.withColumn("all_seasons", F.lit(True)))
+    return lines.select("all_seasons", "season", "column_name", "row_count", "nulls",
+                        F.hll_sketch_estimate("distinct_values").cast("double").alias("distinct_estimate"))

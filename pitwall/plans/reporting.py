@@ -11,7 +11,8 @@ from pitwall.operators.latest import latest_per_key
 from pitwall.plans.feeds import CIRCUITS, COMPETITIONS, DRIVER_STANDINGS, DRIVERS, RACES, TEAM_STANDINGS, TEAMS, Feed
 from pitwall.plans.flatten import flat_schema, read_flat, write_flat
 from pitwall.session import run_folder
-from pitwall.sources.responses import feed_records
+from pitwall.sources.files import write_parquet
+from pitwall.sources.responses import feed_records, read_responses
 
 #: Name, feed and key of each table. A table comes after those that refer to it.
 TABLES = [
@@ -33,10 +34,10 @@ REFERENCES = {
 }
 
 
-def _current(spark: SparkSession, root: str, feed: Feed, key: list[str]) -> DataFrame:
-    """The latest record of each full key; of several in one response the last."""
-    records = feed_records(spark, root, feed, with_position=True).dropna(subset=key)
-    return latest_per_key(records.withColumn("pos", -F.col("pos")), key).select(*feed.columns)
+def latest_records(spark: SparkSession, root: str, feed: Feed, key: list[str], columns: list[str] | None = None) -> DataFrame:
+    """The latest record of each full key, with its ``response_id``; of several in one response the last."""
+    records = feed_records(spark, root, feed, columns, with_position=True).dropna(subset=key)
+    return latest_per_key(records.withColumn("pos", -F.col("pos")), key)
 
 
 def _referred(tables: dict[str, DataFrame], name: str) -> DataFrame:
@@ -70,7 +71,7 @@ def build_reporting_model(spark: SparkSession, root: str, out: str | None = None
     work = run_folder(spark, "undescribed")
     tables, report = {}, []
     for name, feed, key in TABLES:
-        rows = _current(spark, root, feed, key)
+        rows = latest_records(spark, root, feed, key).select(*feed.columns)
         added = spark.createDataFrame([], "id long")
         if name in REFERENCES:
             _referred(tables, name).join(rows.select("id"), "id", "left_anti").write.parquet(f"{work}/{name}")
@@ -82,3 +83,24 @@ def build_reporting_model(spark: SparkSession, root: str, out: str | None = None
             F.lit(name).alias("table_name"), "row_count", F.lit(added.count()).cast("long").alias("added_ids")))
     check_reporting_model(tables)
     return reduce(DataFrame.unionByName, report)
+
+
+def archive_superseded_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split the landed responses into those that current records come from and those that can move to cheaper storage.
+
+    ``out/needed`` and ``out/archive`` each hold a table per feed, laid out and named like the
+    landed ones, so every job that reads landed responses also reads either folder. Together they
+    hold each response once. Returns the needed responses and how many current records each holds.
+    """
+    out = out or run_folder(spark, "archive")
+    report = []
+    for _, feed, key in TABLES:
+        counts = latest_records(spark, root, feed, key, key).groupBy("response_id").agg(F.count("*").alias("current_records"))
+        write_parquet(counts, f"{out}/counts/{feed.name}")
+        # Read back, its size is known: a short list goes to the bodies, a long one is joined by a shuffle.
+        counts = spark.read.parquet(f"{out}/counts/{feed.name}")
+        landed = read_responses(spark, root, feed, once=True)
+        write_parquet(landed.join(counts, "response_id", "left_semi"), f"{out}/needed/{feed.table}.parquet")
+        write_parquet(landed.join(counts, "response_id", "left_anti"), f"{out}/archive/{feed.table}.parquet")
+        report.append(counts.select(F.lit(feed.name).alias("feed"), "response_id", "current_records"))
+    return reduce(DataFrame.unionByName, report)

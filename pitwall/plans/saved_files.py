@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.operators.latest import latest_per_key
 from pitwall.plans.feeds import ALL_FEEDS, RACES
-from pitwall.plans.flatten import read_flat, write_flat
+from pitwall.plans.flatten import flat_schema, read_flat, write_flat
 from pitwall.plans.quality import land_raw_responses
 from pitwall.session import run_folder
-from pitwall.sources.files import write_parquet
+from pitwall.sources.files import read_parquet, write_parquet
 from pitwall.sources.raw_zone import read_landed_bodies
-from pitwall.sources.responses import json_object, records_from
+from pitwall.sources.responses import feed_records, json_object, records_from
 
 FLAT_NAMES = {"competition": "competitions", "circuit": "circuits", "team": "teams", "driver": "drivers", "race": "races",
               "driver_standing": "driver_rankings", "team_standing": "team_rankings"}
@@ -84,3 +85,29 @@ def flatten_race_files(spark: SparkSession, root: str, out: str | None = None) -
                          status_ok=False)
     write_parquet(races.select("file_id", "document", (F.col("pos") + 1).cast("int").alias("element"), *RACES.columns), f"{out}/races")
     return spark.read.parquet(f"{out}/races")
+
+
+def backfill_races_from_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Current races from responses and from files saved by hand, whichever saw a race last.
+
+    A race is taken whole from one record; ``source``, ``source_id`` and ``seen_at`` say which, and
+    ``only_in_files`` marks races that no response holds. At equal times a response wins. The
+    table is written by season to ``out/races``.
+    """
+    out = out or run_folder(spark, "filled_races")
+
+    def last_seen(records: DataFrame, source: str) -> DataFrame:
+        last = latest_per_key(records.where("id is not null").withColumn("pos", -F.col("pos")), "id", ["seen_at", "source_id"])
+        return last.select("id", F.struct(*RACES.columns, "seen_at", F.lit(source).alias("source"), "source_id").alias(source))
+
+    fetched = feed_records(spark, root, RACES, with_position=True).withColumnsRenamed({"fetched_at": "seen_at", "response_id": "source_id"})
+    uploads = spark.read.parquet(f"{root.rstrip('/')}/race_files.parquet").select("file_id", F.col("uploaded_at").alias("seen_at")).distinct()
+    saved = flatten_race_files(spark, root, f"{out}/files").join(uploads, "file_id").withColumnRenamed("file_id", "source_id")
+    saved = saved.withColumn("pos", F.col("document") * F.lit(1 << 32) + F.col("element"))
+
+    both = last_seen(fetched, "response").join(last_seen(saved, "file"), "id", "full")
+    file_wins = F.col("response").isNull() | F.coalesce(F.col("file.seen_at") > F.col("response.seen_at"), F.lit(False))
+    races = both.select(F.when(file_wins, F.col("file")).otherwise(F.col("response")).alias("race"), F.col("response").isNull().alias("only_in_files"))
+    races = races.select("race.*", "only_in_files")
+    write_parquet(races, f"{out}/races", partition_by=["season"])
+    return read_parquet(spark, f"{out}/races", T.StructType(flat_schema(RACES).fields + races.schema.fields[len(RACES.columns):]))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import iso_instant_utc, name_normal_form, trim_ws, ymd_date
 from pitwall.operators.asof import asof_join
+from pitwall.operators.latest import latest_per_key
 from pitwall.operators.merge import KeyedTable
 from pitwall.session import run_folder
 from pitwall.plans.current import (
@@ -297,3 +298,25 @@ def upsert_team_standings(spark: SparkSession, root: str, path: str | None = Non
                        period=F.col("season").cast("string"))
     table.merge(team_standing_updates(spark, root))
     return table.read().select(*UPSERT_TEAM_COLUMNS)
+
+
+def weekly_points_timeline(spark: SparkSession, root: str, season: int = 2025) -> DataFrame:
+    """Each driver's points at the end of every week of a season, for a line chart without gaps.
+
+    Weeks start on Monday (``week``). A driver's line begins with the first week in which the
+    driver was seen and ends with the last in which anyone was; in between, weeks without a
+    fetch repeat the points of the week before (``observed`` false, ``gained`` 0).
+    """
+    seen = feed_records(spark, root, DRIVER_STANDINGS, ["season", "driver_id", "points"], with_position=True)
+    seen = seen.where((F.col("season") == season) & F.col("driver_id").isNotNull() & F.col("points").isNotNull())
+    day = F.to_date("fetched_at")
+    seen = seen.select("*", F.date_sub(day, F.weekday(day)).alias("seen_week")).withColumn("pos", -F.col("pos"))
+    weekly = latest_per_key(seen, ["driver_id", "seen_week"])
+    by_driver = Window.partitionBy("driver_id").orderBy("seen_week")  # at most one row a week
+    last = weekly.agg(F.max("seen_week").alias("last_week"))
+    spans = weekly.select("driver_id", "seen_week", "points", (F.col("points") - F.lag("points").over(by_driver)).alias("change"),
+                          F.date_sub(F.lead("seen_week").over(by_driver), 7).alias("until"))
+    weeks = F.sequence("seen_week", F.coalesce("until", "last_week"), F.expr("interval 7 days"))
+    observed = F.col("week") == F.col("seen_week")
+    return spans.join(F.broadcast(last), F.lit(True)).select("*", F.explode(weeks).alias("week")).select(  # ``last`` is one row
+        "driver_id", "week", "points", F.when(observed, F.col("change")).otherwise(0.0).alias("gained"), observed.alias("observed"))
