@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,7 +87,8 @@ def scan_text(text: str) -> tuple[int, list[tuple], list[tuple], float]:
     """Words, exact phrases, notices with errors, and the score of one text; spans are word positions."""
     words = text.encode("utf-8", "replace").translate(_WORD_BYTES).split()
     line = b" " + b" ".join(words) + b" "
-    phrases = [(label, n := line.count(b" ", 0, at), n + phrase.count(" ") + 1, 0)
+    blanks = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)  # word n stands between blanks n and n + 1
+    phrases = [(label, n := int(blanks.searchsorted(at)), n + phrase.count(" ") + 1, 0)
                for phrase, label in PHRASES.items() for at in _positions(line, b" " + phrase.encode() + b" ")]
     notices, score = [], 1.0 if phrases else 0.0
     for label, errors, length, seeds, pattern, name in _searches():
@@ -102,7 +104,7 @@ def scan_text(text: str) -> tuple[int, list[tuple], list[tuple], float]:
             for m in pattern.finditer(line, a, min(b, len(line))):
                 if name and not name.search(m[0]):
                     continue
-                first = line.count(b" ", 0, m.start()) - 1
+                first = int(blanks.searchsorted(m.start())) - 1
                 wrong = sum(m.fuzzy_counts)
                 notices.append((label, first, first + m[0].count(b" ") + 1, wrong))
                 score = max(score, 1 - wrong / length)
