@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Longer words are cut after so many characters.
-LONGEST_WORD = 64
+#: After so many characters of a word its running sums are brought back to 1, to stay in range.
+RESCALE_AFTER = 64
 #: Characters and rows worked on together.
 BATCH_CHARACTERS, BATCH_ROWS = 150_000, 1000
 
@@ -178,18 +178,23 @@ class Lattice:
         self.last = left[self.start] == self.length  # ends its word
         # From the ends of the words backwards: what all ways from a place weigh together; nothing follows a last piece.
         total = np.ones(len(chars) + 1)
-        room = left[self.start].astype(np.int16)
+        own = np.ones(len(chars))  # the same at the scale of the place's own pieces
+        room = left.astype(np.min_scalar_type(left.max(initial=0)))[self.start]  # short numbers sort faster
         by_room = np.argsort(room, kind="stable")
         start, after = self.start[by_room], np.where(self.last, len(chars), self.start + self.length)[by_room]
         first = np.flatnonzero(np.concatenate(([True], start[1:] != start[:-1])))
         sorted_weights, places = weights[by_room], start[first]
         cuts = np.searchsorted(room[by_room], np.arange(1, int(left.max(initial=0)) + 2))
         firsts = np.searchsorted(first, cuts)
-        for a, b, c, d in zip(cuts, cuts[1:], firsts, firsts[1:]):
+        every, reach = max(RESCALE_AFTER, vocabulary.longest), np.arange(vocabulary.longest)
+        for n, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], firsts, firsts[1:]), 1):
             sorted_weights[a:b] *= total[after[a:b]]
-            total[places[c:d]] = np.add.reduceat(sorted_weights[a:b], first[c:d] - a)
+            sums = np.add.reduceat(sorted_weights[a:b], first[c:d] - a)
+            own[places[c:d]] = total[places[c:d]] = sums
+            if n % every == 0:  # only these places can be reached from the characters before
+                total[places[c:d, None] + reach] /= sums[:, None]
         weights[by_room] = sorted_weights
-        self.probability = weights / total[self.start]
+        self.probability = weights / own[self.start]
         self.log = np.log(self.probability)
         self.log_others = np.log(np.maximum(1 - self.probability, 1e-300))
         self.choice = (self.begin[1:] - self.begin[:-1] > 1)[self.start]  # other pieces fit there too
@@ -314,15 +319,12 @@ class Sampler:
         texts = [(" " + t).replace(" ", "▁") for t in texts]
         chars = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
         ends = np.cumsum([len(t) for t in texts])
-        # Words start at a blank after something else, at the start of a text, and after LONGEST_WORD characters.
+        # Words start at a blank after something else, and at the start of a text.
         blank = chars == _SPACE
         new = blank & ~np.concatenate(([False], blank[:-1]))
         new[np.concatenate(([0], ends[:-1]))] = True
         starts = np.flatnonzero(new)
         sizes = np.diff(np.append(starts, len(chars)))
-        if sizes.max() > LONGEST_WORD:
-            starts = np.concatenate([np.arange(a, a + n, LONGEST_WORD) for a, n in zip(starts, sizes)])
-            sizes = np.diff(np.append(starts, len(chars)))
         place = np.arange(len(chars)) - np.repeat(starts, sizes)
         hashes = np.add.reduceat(_mix((chars.astype(np.uint64) << np.uint64(8)) + place.astype(np.uint64) * _M1), starts)
         _, first, word = np.unique(hashes, return_index=True, return_inverse=True)

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -60,6 +61,43 @@ def test_license_scan_finds_exact_and_misspelt_notices():
     assert licenses.scan_text("public domain license of the gnu herd " * 2000)[2] == []
 
 
+def _edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_license_scan_against_every_run_of_words():
+    rng = random.Random(5)
+    stock = " ".join([*licenses.PHRASES, *(n[0] for n in licenses.NOTICES)]).split()
+    for _ in range(25):
+        # Made-up text: wordings with letters changed, among loose words of them.
+        words = []
+        for _ in range(5):
+            letters = list(rng.choice(licenses.NOTICES)[0])
+            for _ in range(rng.randrange(5)):
+                letters[rng.randrange(len(letters))] = rng.choice("aeiz")
+            words += "".join(letters).split() + rng.choices(stock, k=3)
+        n, phrases, notices, _ = licenses.scan_text("\n".join(words).upper())
+        assert n == len(words)
+        assert sorted(phrases) == sorted((label, i, i + len(p.split()), 0) for p, label in licenses.PHRASES.items()
+                                         for i in range(n) if words[i:i + len(p.split())] == p.split())
+        runs = {(i, j): " ".join(words[i:j]) for i in range(n) for j in range(i + 1, min(n, i + 16) + 1)}
+        wordings = collections.defaultdict(list)
+        for wording, label, errors in licenses.NOTICES:
+            wordings[label].append((wording, errors))
+        for label, first, end, errors in notices:
+            assert errors <= max(most for _, most in wordings[label])
+            assert errors >= min(_edit_distance(runs[first, end], w) for w, _ in wordings[label])
+        for wording, label, errors in licenses.NOTICES:
+            if wording not in licenses.NAMES and any(abs(len(run) - len(wording)) <= errors and _edit_distance(run, wording) <= errors
+                                                     for run in runs.values()):
+                assert label in {m[0] for m in notices}
+
+
 def test_license_scan_does_not_take_one_license_for_another():
     def labels(text):
         return [m[0] for m in licenses.scan_text(f"code {text} here")[2]]
@@ -139,6 +177,23 @@ def test_segmentations_are_distinct_and_decode(vocabulary):
     assert [tuple(w[0]) for w in alone] == [tuple(w[0]) for w in found[2]]
 
 
+def test_pieces_of_long_words_are_weighed_over_the_whole_word(vocabulary):
+    text = "internationalisation日本" * 150
+    weight = {int(i): float(np.log(w)) for i, w in zip(vocabulary.node_ids, vocabulary.node_weights) if i >= 0}
+    pieces = collections.defaultdict(list)
+    for i, w in weight.items():
+        piece = vocabulary.texts[i].decode()
+        pieces[piece[0]].append((piece, w))
+    spaced = " " + text
+    total = [-np.inf] * len(spaced) + [0.0]  # logarithms of what all ways from a place weigh
+    for at in reversed(range(len(spaced))):
+        ways = [w + total[at + len(piece)] for piece, w in pieces[spaced[at]] if spaced.startswith(piece, at)]
+        total[at] = np.logaddexp.reduce(ways)
+    for ids, probability, _ in subwords.Sampler(vocabulary).sample([text], [9], 3)[0]:
+        assert vocabulary.decode(ids) == text
+        assert probability == pytest.approx(sum(weight[i] for i in ids.tolist()) - total[0], abs=1e-6)
+
+
 def test_segmentations_follow_sampling_without_replacement(vocabulary):
     sampler, n = subwords.Sampler(vocabulary), 8000
     every = {tuple(ids): p for ids, p, _ in sampler.sample(["then"], [0], 50)[0]}
