@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,13 @@ def _norm(path: str) -> str:
     return p.rstrip("/")
 
 
+def file_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path`` and the path there, for tasks that write or read single files."""
+    if re.match(r"(file:)?/", path):
+        return fs.LocalFileSystem(), "/" + _norm(path).lstrip("/")
+    return fs.FileSystem.from_uri(path.rstrip("/"))
+
+
 def refuse_overlap(df: DataFrame, target: str) -> None:
     """Raise when ``target`` holds any file the DataFrame reads.
 
