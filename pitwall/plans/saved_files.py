@@ -28,7 +28,9 @@ def rebuild_from_raw_zone(spark: SparkSession, root: str, out: str | None = None
     out = out or run_folder(spark, "rebuilt")
     zone = f"{out}/raw"
     land_raw_responses(spark, root, zone)
-    documents = read_landed_bodies(spark, zone)
+    # Each file is opened once; the tables are made from this copy of what the files hold.
+    write_parquet(read_landed_bodies(spark, zone), f"{out}/documents", partition_by=["feed"])
+    documents = read_parquet(spark, f"{out}/documents", T.StructType([T.StructField("body", T.StringType()), T.StructField("feed", T.StringType())]))
     has_array = json_object(F.col("body"), T.StructType([T.StructField("response", T.ArrayType(T.StringType()))]))["response"].isNotNull()
     report = None
     for feed in ALL_FEEDS:
