@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 #: After so many characters of a word its running sums are brought back to 1, to stay in range.
 RESCALE_AFTER = 64
-#: Characters and rows worked on together.
-BATCH_CHARACTERS, BATCH_ROWS = 150_000, 1000
+#: Characters and rows worked on together. The more there are, the more words repeat, and each distinct one is worked out once.
+BATCH_CHARACTERS, BATCH_ROWS = 600_000, 4000
 
 SEGMENTATION = T.StructType([
     T.StructField("rank", T.IntegerType()), T.StructField("n_pieces", T.IntegerType()), T.StructField("log_probability", T.DoubleType()),

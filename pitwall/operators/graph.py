@@ -68,8 +68,10 @@ def weighted_pagerank_by_groups(members: DataFrame, damping: float = 0.85, tol:
     node's out-weight is the number of group mates above it, and what a node
     receives in a group is a running sum over the mates below it, so each
     iteration is a window over groups and an aggregate, linear in the members.
-    Nodes without out-links spread their rank uniformly; iteration stops when
-    the L1 change is below ``tol``.
+    Nodes without out-links spread their rank uniformly, just as jumps do, so
+    that part only scales all ranks alike: it is left out of the steps and made
+    up for at the end, where ranks are brought to a sum of 1. Rank then leaves the
+    steps at such nodes, and they settle sooner. Iteration stops when the L1 change is below ``tol``.
     """
     m = members.filter(F.col("score").isNotNull())
     # Rank of each member's score within its group: equal scores share a rank.
@@ -81,29 +83,26 @@ def weighted_pagerank_by_groups(members: DataFrame, damping: float = 0.85, tol:
     info = (members.select("node").distinct().join(outw, "node", "left")
             .select("node", F.coalesce("outw", F.lit(0)).cast("double").alias("outw")).checkpoint(eager=True))
     n = info.count()
-    ranks = info.select("node", "outw", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    dangling = ranks.agg(F.sum(F.when(F.col("outw") == 0, F.col("rank")))).first()[0] or 0.0
+    base = (1.0 - damping) / n if n else 0.0
+    ranks = info.select("node", "outw", F.lit(base).alias("rank"))
     below = Window.partitionBy("group").orderBy("r").rangeBetween(Window.unboundedPreceding, -1)
     for _ in range(max_iter):
         per_edge = ranks.filter(F.col("outw") > 0).select("node", (F.col("rank") / F.col("outw")).alias("per_edge"))
         flow = (m.join(per_edge, "node", "left")
                 .withColumn("inflow", F.coalesce(F.sum("per_edge").over(below), F.lit(0.0)))
                 .groupBy("node").agg(F.sum("inflow").alias("inflow")))
-        base = (1.0 - damping) / n + damping * dangling / n
         # The step keeps the previous rank beside the new one, so the L1 change
-        # and the next dangling mass are read from the written step alone.
+        # is read from the written step alone.
         step = (ranks.join(flow, "node", "left")
                 .select("node", "outw", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                         F.col("rank").alias("old"))
                 .persist())
         new = step.checkpoint(eager=True)
         step.unpersist()
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                        F.sum(F.when(F.col("outw") == 0, F.col("rank"))).alias("dangling")).first()
-        dangling = stats["dangling"] or 0.0
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"), F.sum("rank").alias("total")).first()
         ranks = new.drop("old")
-        if stats["delta"] < tol:
+        if not n or stats["delta"] < tol * stats["total"]:
             break
     else:
         raise RuntimeError(f"ranks did not settle in {max_iter} steps")
-    return ranks.select("node", "rank")
+    return ranks.select("node", (F.col("rank") / F.lit(stats["total"])).alias("rank"))

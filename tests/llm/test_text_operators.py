@@ -177,6 +177,19 @@ def test_segmentations_are_distinct_and_decode(vocabulary):
     assert [tuple(w[0]) for w in alone] == [tuple(w[0]) for w in found[2]]
 
 
+def test_repeated_words_are_worked_out_once_for_many_texts(vocabulary, monkeypatch):
+    worked_out = []
+
+    class Counted(subwords.Lattice):
+        def __init__(self, vocabulary, chars, left):
+            worked_out.append(len(chars))
+            super().__init__(vocabulary, chars, left)
+
+    monkeypatch.setattr(subwords, "Lattice", Counted)
+    subwords.Sampler(vocabulary).sample(["some words come again " * 1000] * 20, list(range(20)), 1)
+    assert worked_out == [len(" some words come again ")]
+
+
 def test_pieces_of_long_words_are_weighed_over_the_whole_word(vocabulary):
     text = "internationalisation日本" * 150
     weight = {int(i): float(np.log(w)) for i, w in zip(vocabulary.node_ids, vocabulary.node_weights) if i >= 0}

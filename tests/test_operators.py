@@ -59,6 +59,14 @@ def test_connected_components(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8}
 
 
+def test_pagerank_of_one_order_settles_after_its_length(spark):
+    df = spark.createDataFrame([("g", 1, 1.0), ("g", 2, 2.0), ("g", 3, 3.0)], "group string, node long, score double")
+    got = {r.node: r.rank for r in weighted_pagerank_by_groups(df, max_iter=5).collect()}
+    first, second = 1.0, 1.0 + 0.85 / 2
+    third = 1.0 + 0.85 / 2 + 0.85 * second
+    assert [got[n] for n in (1, 2, 3)] == pytest.approx([x / (first + second + third) for x in (first, second, third)], abs=1e-12)
+
+
 def test_pagerank_matches_dense_power_iteration(spark):
     # Groups of members with scores; within a group lower scores link to every higher one.
     members = [("g1", 1, 1.0), ("g1", 2, 5.0), ("g1", 3, 5.0), ("g2", 2, 1.0), ("g2", 4, 9.0),
