@@ -1,8 +1,8 @@
 """Graph algorithms as iterative DataFrame jobs: connected components and PageRank.
 
 Each iteration is a join plus an aggregate; lineage is cut with ``checkpoint()``
-(reliable, in the shared checkpoint folder) so that long loops neither grow
-their plans nor lose work when an executor dies.
+or a stored table (reliable, in the shared checkpoint folder) so that long loops
+neither grow their plans nor lose work when an executor dies.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import run_folder
+from pitwall.sources.files import stored
+
 
 def _neighbours(edges: DataFrame) -> DataFrame:
     """Both directions of every edge: one row per (node, neighbour)."""
@@ -73,20 +76,21 @@ def weighted_pagerank_by_groups(members: DataFrame, damping: float = 0.85, tol:
     up for at the end, where ranks are brought to a sum of 1. Rank then leaves the
     steps at such nodes, and they settle sooner. Iteration stops when the L1 change is below ``tol``.
     """
+    folder = run_folder(members.sparkSession, "pagerank")
     m = members.filter(F.col("score").isNotNull())
     # Rank of each member's score within its group: equal scores share a rank.
     m = m.withColumn("r", F.dense_rank().over(Window.partitionBy("group").orderBy("score")))
     above = F.count(F.lit(1)).over(Window.partitionBy("group").orderBy("r").rangeBetween(1, Window.unboundedFollowing))
-    m = m.withColumn("above", above).select("group", "node", "r", "above").checkpoint(eager=True)
+    m = stored(m.withColumn("above", above).select("group", "node", "r", "above"), f"{folder}/members")
     # Each node with its out-weight (mates above it, over all its groups).
     outw = m.groupBy("node").agg(F.sum("above").alias("outw"))
-    info = (members.select("node").distinct().join(outw, "node", "left")
-            .select("node", F.coalesce("outw", F.lit(0)).cast("double").alias("outw")).checkpoint(eager=True))
+    info = stored(members.select("node").distinct().join(outw, "node", "left")
+                  .select("node", F.coalesce("outw", F.lit(0)).cast("double").alias("outw")), f"{folder}/nodes")
     n = info.count()
     base = (1.0 - damping) / n if n else 0.0
     ranks = info.select("node", "outw", F.lit(base).alias("rank"))
     below = Window.partitionBy("group").orderBy("r").rangeBetween(Window.unboundedPreceding, -1)
-    for _ in range(max_iter):
+    for number in range(max_iter):
         per_edge = ranks.filter(F.col("outw") > 0).select("node", (F.col("rank") / F.col("outw")).alias("per_edge"))
         flow = (m.join(per_edge, "node", "left")
                 .withColumn("inflow", F.coalesce(F.sum("per_edge").over(below), F.lit(0.0)))
@@ -95,10 +99,8 @@ def weighted_pagerank_by_groups(members: DataFrame, damping: float = 0.85, tol:
         # is read from the written step alone.
         step = (ranks.join(flow, "node", "left")
                 .select("node", "outw", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                        F.col("rank").alias("old"))
-                .persist())
-        new = step.checkpoint(eager=True)
-        step.unpersist()
+                        F.col("rank").alias("old")))
+        new = stored(step, f"{folder}/step-{number}")
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"), F.sum("rank").alias("total")).first()
         ranks = new.drop("old")
         if not n or stats["delta"] < tol * stats["total"]:

@@ -58,6 +58,16 @@ def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwr
     return path
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back, for loops whose plans would grow.
+
+    Unlike a checkpoint, which keeps the size estimate of its plan, a file's size doesn't grow
+    with the number of joins before it, and small partitions are written together.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table; with ``schema`` the columns come back in that order and type.
 
