@@ -1,12 +1,13 @@
 """Driver ratings against a dense fit of the same model, and models against plain counts."""
 
+import math
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 import brute
-from pitwall.operators.ratings import paired_comparison_ratings
+from pitwall.operators.ratings import paired_comparison_ratings, rating_changes
 from pitwall.plans import learning
 
 
@@ -50,3 +51,11 @@ def test_driver_strengths(spark, odd):
     for driver, row in rows.items():
         assert row.rating == pytest.approx(want.get(driver, 0.0), abs=0.05)
         assert row.comparisons == sum(driver in game for game in games)
+
+
+def test_a_step_sends_no_ratings_through_the_driver(spark):
+    pairs = spark.createDataFrame([(1, 2, 3, 2), (2, 1, 3, 1)], "player long, other long, n long, wins long")
+    ratings = spark.createDataFrame([(1, 2, 3, 0.0), (2, 1, 3, 0.0)], "player long, wins long, games long, rating double")
+    step = rating_changes(pairs, ratings, 1.0)
+    assert {r.player: r.change for r in step.collect()} == pytest.approx({1: math.log(3 / 2.5), 2: math.log(2 / 2.5)})
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
