@@ -90,6 +90,7 @@ def read_landed_bodies(spark: SparkSession, root: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(feeds, pa.string()), pa.array(bodies, pa.binary())], ["feed", "body"])
 
     files = spark.read.schema("feed string, name string").parquet(f"{root}/_files")
+    files = files.repartition(4 * spark.sparkContext.defaultParallelism)  # the list is short, the files it names are not
     return files.mapInArrow(read, "feed string, body binary").select("feed", F.col("body").cast("string").alias("body"))
 
 
