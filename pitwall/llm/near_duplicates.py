@@ -339,7 +339,7 @@ def _groups(df: DataFrame, doc_id: str, text: str, width: int, percent: int) ->
             yield pd.DataFrame({"set_key": list(found), "tokens": [s.tobytes() for s in found.values()]})
 
     # Forests first, as long as they connect anything new. What is near and still apart then is looked at pair by pair.
-    links, labels = None, sets.select("set_key", F.col("set_key").alias("label"))
+    labels = sets.select("set_key", F.col("set_key").alias("label"))
     for step in count():
         forest = step == 0 or merged
         rows = kept(rows.select("block", "set_key", "n").join(labels, "set_key"), f"rows-{step}")
@@ -352,8 +352,9 @@ def _groups(df: DataFrame, doc_id: str, text: str, width: int, percent: int) ->
                 .mapInPandas(tokens, "set_key long, tokens binary").dropDuplicates(["set_key"]))
         more = kept(_similar(pairs, full, percent), f"links-{step}")
         merged = not more.isEmpty()
-        if merged or not links:
-            links = links.unionByName(more) if links else more
+        if merged:
+            # A label stands for all links found before.
+            links = more.unionByName(labels.where("set_key <> label").select(F.col("set_key").alias("src"), F.col("label").alias("dst")))
             nodes = sets.select(F.col("set_key").alias("id"))
             labels = kept(connected_components(nodes, links).withColumnRenamed("id", "set_key"), f"labels-{step}")
         if not forest:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -268,8 +269,8 @@ def fit(texts: list[str], toxic: np.ndarray, folds: int = 3) -> Model:
     return model
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, usable: Column, rows: int = TRAINING_ROWS) -> pd.DataFrame:
-    """``text`` and ``toxic`` of up to ``rows`` labelled documents that ``usable`` (of ``doc_id``) admits.
+def training_sample(documents: DataFrame, labels: DataFrame, usable: Column, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of up to ``rows`` labelled documents that ``usable`` (of ``doc_id``) admits.
 
     Rows are picked by hashed id: up to half of them toxic, then clean ones. A
     document with several labels counts as toxic if any of them says so.
@@ -280,8 +281,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, usable: Column, row
     bad = known.where("toxic = 1").orderBy(*order).limit(rows // 2)
     good = known.where("toxic = 0").orderBy(*order).limit(rows - rows // 2)
     picked = F.broadcast(bad.union(good))  # at most ``rows`` rows
-    return (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(picked, "doc_id")
-            .toPandas().sort_values(["doc_id", "text"]).drop_duplicates("doc_id").reset_index(drop=True))
+    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(picked, "doc_id")
 
 
 def probability(model: Model, text: Column) -> Column:
@@ -301,9 +301,21 @@ def is_held_out() -> Column:
 
 
 def train(spark: SparkSession, root: str, documents: DataFrame) -> Model:
-    """Fit on the labelled ``documents`` outside the held-out part; ``labels`` lie under ``root``."""
+    """Fit on the labelled ``documents`` outside the held-out part; ``labels`` lie under ``root``.
+
+    A task fits the model to the bounded sample, so that the session's own process gets the weights only, not the texts.
+    """
+    def fit_sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}, dtype=object), *batches])
+        sample = sample.sort_values(["doc_id", "text"]).drop_duplicates("doc_id")
+        model = fit(list(sample["text"]), sample["toxic"].to_numpy(int))
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias], "calibration": [model.calibration.tobytes()]})
+
     sample = training_sample(documents, spark.read.parquet(f"{root}/labels.parquet"), ~is_held_out())
-    return fit(list(sample["text"]), sample["toxic"].to_numpy(int))
+    fitted = sample.repartition(1).mapInPandas(fit_sample, "weights binary, bias double, calibration binary").first()
+    if fitted is None:  # no labelled document, so no task
+        return fit([], np.zeros(0))
+    return Model(np.frombuffer(fitted["weights"], np.float32), fitted["bias"], np.frombuffer(fitted["calibration"]))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Graph algorithms as iterative DataFrame jobs: connected components and PageRank.
 
-Each iteration is a join plus an aggregate; lineage is cut with ``checkpoint()``
-or a stored table (reliable, in the shared checkpoint folder) so that long loops
-neither grow their plans nor lose work when an executor dies.
+Each iteration is a join plus an aggregate; lineage is cut with a stored table
+(reliable, in the shared checkpoint folder) so that long loops neither grow
+their plans nor lose work when an executor dies.
 """
 
 from __future__ import annotations
@@ -37,6 +37,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.filter(F.col("src") != F.col("dst")).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one edge, to the smaller node in its middle, or is such a middle itself."""
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out")).unionByName(edges.select(F.col("dst").alias("node"), F.lit(0).alias("out")))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.count("*").alias("all"))
+    return not nodes.agg(F.bool_or((F.col("out") > 0) & (F.col("all") > 1))).first()[0]
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
@@ -44,21 +51,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
     every component into a star around its smallest node in a logarithmic
     number of rounds; each round keeps the edge count at most the input's.
+    Edges that form such stars already, such as single pairs, take no round.
     """
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    e = e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-    e = e.checkpoint(eager=True)
-    for _ in range(max_iter):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
-        e = nxt
-        if same:
+    folder = run_folder(edges.sparkSession, "components")
+    e = edges.filter(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    e = stored(e, f"{folder}/round-0")
+    for number in range(1, max_iter + 1):
+        if _are_stars(e):
             break
+        e = stored(_small_star(_large_star(e)), f"{folder}/round-{number}")
     else:
         raise RuntimeError(f"components did not settle in {max_iter} rounds")
-    nb = _neighbours(e).groupBy("u").agg(F.min("v").alias("m"))
-    return (nodes.select("id").distinct().join(nb, nodes["id"] == nb["u"], "left")
-            .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label")))
+    return (nodes.select("id").distinct().join(e.withColumnsRenamed({"src": "id", "dst": "label"}), "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label")))
 
 
 def weighted_pagerank_by_groups(members: DataFrame, damping: float = 0.85, tol: float = 1e-10,

@@ -149,6 +149,21 @@ def test_toxicity_separates_held_out_texts(sf, spark):
     assert np.mean([x >= 0.3 for x in good]) < 0.05
 
 
+def test_toxicity_training_brings_no_texts_to_the_session(spark, tmp_path, monkeypatch):
+    rows = [(i, f"the {'nincompoop' if i % 3 == 0 else 'river'} went along number {'abcdefghij'[i % 10] * 3}", int(i % 3 == 0)) for i in range(90)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    used = [rows[r[0]] for r in docs.where(~toxicity.is_held_out()).orderBy("doc_id").collect()]
+
+    def refuse(self):
+        raise AssertionError("texts were collected")
+    monkeypatch.setattr(type(docs), "toPandas", refuse)
+    model, same = toxicity.train(spark, str(tmp_path), docs), toxicity.fit([r[1] for r in used], np.array([r[2] for r in used]))
+    texts = [r[1] for r in rows]
+    assert model.probabilities(texts) == pytest.approx(same.probabilities(texts), abs=1e-9)
+    assert toxicity.train(spark, str(tmp_path), docs.where("doc_id < 0")).probabilities(["any text"]).max() < 0.01
+
+
 def test_toxicity_sees_through_inserted_characters():
     filler = ["the house on the hill was green and quiet", "we walked along the river for an hour", "a long letter came from the north"]
     texts = [f"{filler[i % 3]} you {'blockhead' if i % 2 else 'nincompoop'} {filler[(i + 1) % 3]}" if i % 4 == 0 or i % 4 == 1

@@ -59,6 +59,13 @@ def test_connected_components(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8}
 
 
+def test_components_of_pairs_and_stars_take_no_round(spark):
+    nodes = spark.createDataFrame([(i,) for i in range(1, 8)], "id long")
+    edges = spark.createDataFrame([(1, 2), (5, 3), (3, 4), (7, 6), (6, 7)], "src long, dst long")
+    got = {r.id: r.label for r in connected_components(nodes, edges, max_iter=1).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3, 6: 6, 7: 6}
+
+
 def test_pagerank_of_one_order_settles_after_its_length(spark):
     df = spark.createDataFrame([("g", 1, 1.0), ("g", 2, 2.0), ("g", 3, 3.0)], "group string, node long, score double")
     got = {r.node: r.rank for r in weighted_pagerank_by_groups(df, max_iter=5).collect()}
