@@ -84,7 +84,7 @@ class MetricTables:
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read().where("not deleted").drop("applied", "deleted")
 
-    def _changes(self, name: str, stored: dict[str, DataFrame], batch: dict[str, DataFrame]) -> DataFrame:
+    def _changes(self, name: str, stored: dict[str, DataFrame], batch: dict[str, DataFrame], current: dict[str, DataFrame]) -> DataFrame:
         metric = METRICS[name]
         touched = []
         for table, column in metric.reads.items():
@@ -94,8 +94,7 @@ class MetricTables:
                 touched.append(stored[table].join(batch[table], key, "left_semi").select(F.col(column).alias(metric.group)))
         touched = reduce(DataFrame.unionByName, touched).distinct()
         for table, column in metric.reads.items():
-            own = stored[table].join(touched.withColumnRenamed(metric.group, column), column, "left_semi")
-            latest_per_key(own.unionByName(batch[table]), RECORDS[table][1]).createOrReplaceTempView(table)
+            current[table].join(touched.withColumnRenamed(metric.group, column), column, "left_semi").createOrReplaceTempView(table)
         after = self.spark.sql(metric.sql)
         before = self.read(name).join(touched, metric.group, "left_semi") if self.tables[name].exists() else after.limit(0)
         return changes_between(before, after, metric.key)
@@ -110,14 +109,18 @@ class MetricTables:
     def apply(self, records: dict[str, DataFrame], changes: str) -> None:
         """Bring all tables up to date with newly landed records; each table's change set goes to a folder in ``changes``.
 
-        The records are stored last: until then a repeated run still finds what they change.
+        The records are merged once, and the metrics read the result. It is published last: until then a repeated run
+        still finds what the records change.
         """
         batch = {name: latest_per_key(df, RECORDS[name][1]).drop("pos") for name, df in records.items()}
         stored = {name: table.read() if table.exists() else batch[name].limit(0) for name, table in self.records.items()}
-        planned = {name: self._changes(name, stored, batch) for name in METRICS}
         with ThreadPoolExecutor(len(METRICS)) as pool:  # small jobs that don't wait for one another
+            merged = dict(zip(RECORDS, pool.map(lambda name: self.records[name].prepare(batch[name]), RECORDS)))
+            current = {name: self.records[name].read(version) for name, (_, version) in merged.items()}
+            planned = {name: self._changes(name, stored, batch, current) for name in METRICS}
             list(pool.map(lambda name: self._apply(name, planned[name], f"{changes}/{name}"), METRICS))
-            list(pool.map(lambda name: self.records[name].merge(batch[name]), RECORDS))
+        for name, (number, version) in merged.items():
+            self.records[name].publish(number, version)
 
 
 def landed_records(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:

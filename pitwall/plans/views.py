@@ -42,12 +42,12 @@ SELECT team_id, season, points, position,
 FROM current_team_standings
 """
 
-# Race activity per circuit.
+# Race activity per circuit. Current races and circuits have one row an id, so that races need no distinct count.
 CIRCUIT_ACTIVITY_SQL = """
 SELECT r.circuit_id,
        max(c.name) AS circuit_name,
-       count(DISTINCT r.id) AS races,
-       count(DISTINCT CASE WHEN r.status = 'Completed' THEN r.id END) AS completed,
+       count(r.id) AS races,
+       count(CASE WHEN r.status = 'Completed' THEN r.id END) AS completed,
        count(DISTINCT r.fastest_lap_driver_id) AS fastest_lap_drivers,
        min(r.season) AS first_season,
        max(r.season) AS last_season

@@ -120,3 +120,13 @@ def test_circuit_that_lost_its_races_is_deleted(spark, scratch):
     tables.apply(batch(1, [(1, 7), (2, 9)]), f"{scratch}/3")
     assert _stored(tables, "circuit_activity").keys() == {(8,), (9,)}
     assert _stored(tables, "driver_careers") == {}
+
+
+def test_circuit_activity_does_not_multiply_races(spark):
+    # Several distinct counts at once would make a copy of every race for each of them.
+    spark.createDataFrame([(1, 7, "Completed", 3, 2024), (2, 7, "Scheduled", None, 2025), (3, None, "Completed", 3, 2025)],
+                          "id long, circuit_id long, status string, fastest_lap_driver_id long, season int").createOrReplaceTempView("current_races")
+    spark.createDataFrame([(7, "A")], "id long, name string").createOrReplaceTempView("latest_circuits")
+    found = spark.sql(metrics.METRICS["circuit_activity"].sql)
+    assert [tuple(r) for r in found.collect()] == [(7, "A", 2, 1, 1, 2024, 2025)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -199,3 +199,13 @@ def test_trimming_covers_unicode_white_space(spark):
     r = df.select(json_double("p").alias("p"), distance_km("d").alias("d"), trim_ws("c").alias("c"),
                   json_long("n").alias("n"), json_long(F.lit("12.5")).alias("frac")).first()
     assert (r.p, r.d, r.c, r.n, r.frac) == (12.5, pytest.approx(5.412), "Spain", 25, None)
+
+
+def test_prepared_merge_shows_only_when_published(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], order=["at"])
+    table.merge(spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "k long, at long, v string"))
+    number, version = table.prepare(spark.createDataFrame([(2, 2, "c"), (3, 2, "d")], "k long, at long, v string"))
+    assert {r.k: r.v for r in table.read().collect()} == {1: "a", 2: "b"}
+    assert {r.k: r.v for r in table.read(version).collect()} == {1: "a", 2: "c", 3: "d"}
+    table.publish(number, version)
+    assert {r.k: r.v for r in table.read().collect()} == {1: "a", 2: "c", 3: "d"}
