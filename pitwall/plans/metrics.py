@@ -119,8 +119,8 @@ class MetricTables:
             current = {name: self.records[name].read(version) for name, (_, version) in merged.items()}
             planned = {name: self._changes(name, stored, batch, current) for name in METRICS}
             list(pool.map(lambda name: self._apply(name, planned[name], f"{changes}/{name}"), METRICS))
-        for name, (number, version) in merged.items():
-            self.records[name].publish(number, version)
+        for name, prepared in merged.items():
+            self.records[name].publish(prepared)
 
 
 def landed_records(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:

@@ -207,5 +207,5 @@ def test_prepared_merge_shows_only_when_published(spark, scratch):
     number, version = table.prepare(spark.createDataFrame([(2, 2, "c"), (3, 2, "d")], "k long, at long, v string"))
     assert {r.k: r.v for r in table.read().collect()} == {1: "a", 2: "b"}
     assert {r.k: r.v for r in table.read(version).collect()} == {1: "a", 2: "c", 3: "d"}
-    table.publish(number, version)
+    table.publish((number, version))
     assert {r.k: r.v for r in table.read().collect()} == {1: "a", 2: "c", 3: "d"}
