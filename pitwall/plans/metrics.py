@@ -17,7 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.latest import latest_per_key
 from pitwall.operators.merge import KeyedTable
 from pitwall.plans import views
 from pitwall.plans.feeds import CIRCUITS, DRIVER_STANDINGS, RACES, TEAM_STANDINGS
@@ -51,6 +50,9 @@ METRICS = {
     "circuit_activity": Metric(views.CIRCUIT_ACTIVITY_SQL, ["circuit_id"], "circuit_id", {"current_races": "circuit_id", "latest_circuits": "id"}),
 }
 
+#: Tables whose records can move from one group of a metric to another.
+MOVING = {table for metric in METRICS.values() for table, column in metric.reads.items() if column not in RECORDS[table][1]}
+
 
 def _same(a: Column, b: Column, kind: str) -> Column:
     """Equal, two nulls included; sums of doubles may differ by rounding."""
@@ -84,14 +86,10 @@ class MetricTables:
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read().where("not deleted").drop("applied", "deleted")
 
-    def _changes(self, name: str, stored: dict[str, DataFrame], batch: dict[str, DataFrame], current: dict[str, DataFrame]) -> DataFrame:
+    def _changes(self, name: str, batch: dict[str, DataFrame], replaced: dict[str, DataFrame], current: dict[str, DataFrame]) -> DataFrame:
         metric = METRICS[name]
-        touched = []
-        for table, column in metric.reads.items():
-            key = RECORDS[table][1]
-            touched.append(batch[table].select(F.col(column).alias(metric.group)))
-            if column not in key:  # a record may have moved here from another group
-                touched.append(stored[table].join(batch[table], key, "left_semi").select(F.col(column).alias(metric.group)))
+        # The groups that records are in now, and those that records have moved away from.
+        touched = [rows[table].select(F.col(column).alias(metric.group)) for table, column in metric.reads.items() for rows in (batch, replaced)]
         touched = reduce(DataFrame.unionByName, touched).distinct()
         for table, column in metric.reads.items():
             current[table].join(touched.withColumnRenamed(metric.group, column), column, "left_semi").createOrReplaceTempView(table)
@@ -112,12 +110,11 @@ class MetricTables:
         The records are merged once, and the metrics read the result. It is published last: until then a repeated run
         still finds what the records change.
         """
-        batch = {name: latest_per_key(df, RECORDS[name][1]).drop("pos") for name, df in records.items()}
-        stored = {name: table.read() if table.exists() else batch[name].limit(0) for name, table in self.records.items()}
         with ThreadPoolExecutor(len(METRICS)) as pool:  # small jobs that don't wait for one another
-            merged = dict(zip(RECORDS, pool.map(lambda name: self.records[name].prepare(batch[name]), RECORDS)))
-            current = {name: self.records[name].read(version) for name, (_, version) in merged.items()}
-            planned = {name: self._changes(name, stored, batch, current) for name in METRICS}
+            merged = dict(zip(RECORDS, pool.map(lambda name: self.records[name].prepare(records[name], keep_replaced=name in MOVING), RECORDS)))
+            batch, replaced, current = ({name: self.records[name].read(version, rows) for name, (_, version) in merged.items()}
+                                        for rows in ("updates", "replaced", "parts"))
+            planned = {name: self._changes(name, batch, replaced, current) for name in METRICS}
             list(pool.map(lambda name: self._apply(name, planned[name], f"{changes}/{name}"), METRICS))
         for name, prepared in merged.items():
             self.records[name].publish(prepared)
@@ -148,7 +145,10 @@ def maintain_metric_tables(spark: SparkSession, root: str, out: str | None = Non
     for month in months:
         batch = {name: df.where(F.col("month") == F.lit(month)).drop("month") for name, df in staged.items()}
         tables.apply(batch, f"{out}/changes/{month}")
-    report = [spark.read.parquet(f"{out}/changes/{month}/{name}").agg(
-        *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("inserted", "updated", "deleted")]).select(
-            F.lit(month).alias("month"), F.lit(name).alias("table_name"), "*") for month in months for name in METRICS]
-    return reduce(DataFrame.unionByName, report)
+    # All change sets in one scan; the months and tables themselves are put beside them, for those without a change.
+    folders = [f"{out}/changes/{month}/{name}" for month in months for name in METRICS]
+    place = [F.element_at(F.split("_metadata.file_path", "/"), at) for at in (-3, -2)]
+    changes = spark.read.schema("outcome string").parquet(*folders).select(place[0].cast("date").alias("month"), place[1].alias("table_name"), "outcome")
+    every = spark.createDataFrame([(month, name, None) for month in months for name in METRICS], changes.schema)
+    return changes.unionByName(every).groupBy("month", "table_name").agg(
+        *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("inserted", "updated", "deleted")])

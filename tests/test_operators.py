@@ -209,3 +209,23 @@ def test_prepared_merge_shows_only_when_published(spark, scratch):
     assert {r.k: r.v for r in table.read(version).collect()} == {1: "a", 2: "c", 3: "d"}
     table.publish((number, version))
     assert {r.k: r.v for r in table.read().collect()} == {1: "a", 2: "c", 3: "d"}
+
+
+def test_merge_keeps_replaced_rows_when_asked(spark, scratch):
+    schema = "k long, at long, v string"
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], order=["at"])
+    number, version = table.prepare(spark.createDataFrame([(1, 1, "a"), (2, 5, "b"), (3, 1, "c"), (None, 1, "n")], schema), keep_replaced=True)
+    assert table.read(version, "replaced").isEmpty()
+    table.publish((number, version))
+
+    def rows(kind):
+        return sorted((r.k or 0, r.v) for r in table.read(version, kind).collect())
+    # Key 2 comes late, key 4 is new, and the row without a key counts as one of its own.
+    later = spark.createDataFrame([(1, 2, "x"), (1, 3, "d"), (2, 4, "late"), (4, 1, "e"), (None, 2, "m")], schema)
+    _, version = table.prepare(later, keep_replaced=True)
+    assert rows("parts") == [(0, "m"), (1, "d"), (2, "b"), (3, "c"), (4, "e")]
+    assert rows("updates") == [(0, "m"), (1, "d"), (2, "late"), (4, "e")]
+    assert rows("replaced") == [(0, "n"), (1, "a"), (2, "late")]
+    _, version = table.prepare(later.limit(0), keep_replaced=True)
+    assert rows("parts") == [(0, "n"), (1, "a"), (2, "b"), (3, "c")]
+    assert rows("updates") == rows("replaced") == []
