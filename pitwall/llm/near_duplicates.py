op10_jaccard_join: fetch the texts of near documents once

Symptom: The search for near duplicates shuffles six times as much as it reads.
Evidence: On 0.10 GB of documents it writes 600 MB of shuffle data. Three stages write 113 MB each: every round shuffles all texts again to pick the few whose sets it compares.
Fix: The first round's pairs name every set that is near another. Their shingle sets are stored then, and later rounds read them instead of the texts.
Effect: at 0.6 GB of input CPU 844 -> 794 s, shuffle 1.58 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.18 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6376 -> 6391 s, shuffle 51.55 -> 31.42 GB, spill 0.00 -> 0.00 GB, read 40.57 -> 23.34 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 179 -> 179 MB; with hot keys, at 0.6 GB of input CPU 1229 -> 1177 s, shuffle 0.97 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.98 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -346,10 +346,12 @@ def _groups(df: DataFrame, doc_id: str, text: str, width: int, percent: int) ->
         apart = rows.groupBy("block").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("block")
         pairs = _close(rows.join(apart, "block", "left_semi").join(sets.select("set_key", "sketch"), "set_key"), percent, forest)
         pairs = kept(pairs, f"pairs-{step}")
-        # One text for each set in a pair.
-        wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key", "left_semi")
-        full = (texts.select("text_key", "text").join(wanted.select("text_key").distinct(), "text_key", "left_semi").select("text")
-                .mapInPandas(tokens, "set_key long, tokens binary").dropDuplicates(["set_key"]))
+        if step == 0:
+            # One text for each set in a pair. A forest names every set that is near another, so later pairs have no other sets.
+            wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key", "left_semi")
+            full = (texts.select("text_key", "text").join(wanted.select("text_key").distinct(), "text_key", "left_semi").select("text")
+                    .mapInPandas(tokens, "set_key long, tokens binary").dropDuplicates(["set_key"]))
+            full = kept(full, "tokens")
         more = kept(_similar(pairs, full, percent), f"links-{step}")
         merged = not more.isEmpty()
         if merged:

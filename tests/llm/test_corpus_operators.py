@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,6 +52,31 @@ def test_jaccard_components_match_all_pairs(spark):
     assert near_duplicates.components(df.limit(0)).count() == 0
 
 
+def test_forests_name_every_set_that_is_near_another():
+    # Later rounds compare the texts fetched for the forests of the first.
+    rng = np.random.default_rng(5)
+    for size in (2, 8, 9, 60):
+        tokens = [np.unique(rng.integers(0, 2**64, 100, dtype=np.uint64)) for _ in range(size // 3 + 1)]
+        sets = [t[rng.random(len(t)) > 0.04] for t in (tokens[i] for i in rng.integers(0, len(tokens), size))]
+        table = pd.DataFrame({"block": 1, "set_key": range(size), "n": [len(t) for t in sets], "label": range(size),
+                              "sketch": [near_duplicates.sketch(t, 85).tobytes() for t in sets]})
+        forest, every = (near_duplicates.close_pairs(table, 85, kind) for kind in (True, False))
+        assert set(forest["a"]) | set(forest["b"]) == set(every["a"]) | set(every["b"])
+
+
+def test_texts_of_near_documents_are_fetched_once(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    df = spark.createDataFrame([(i, " ".join(words[i:] if i < 3 else [f"x{i}{w}" for w in words])) for i in range(6)], "doc_id long, text string")
+    read, similar = [], near_duplicates._similar
+
+    def watched(pairs, sets, percent):
+        read.append(sorted(sets.inputFiles()))
+        return similar(pairs, sets, percent)
+    monkeypatch.setattr(near_duplicates, "_similar", watched)
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.components(df).collect()} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5}
+    assert len(read) > 1 and all(files == read[0] for files in read)
+
+
 def test_suffix_array_matches_sorting():
     rng = random.Random(5)
     for size in [*range(12), 100, 700]:
